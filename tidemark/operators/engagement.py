@@ -52,12 +52,18 @@ def session_flags(
     timeout_minutes: int = 30,
     start: str | dt.date | None = None,
     split_seconds: int = 3600,
+    seed: DataFrame | None = None,
 ) -> DataFrame:
     """Every event with its gap to the user's previous event and session number.
 
     Columns: user_id, event_date, event_time, event_name, gap_seconds,
     new_session, new_day, user_session_number. Ties in time are ordered by
     event name; events at one instant share a session number.
+
+    ``seed`` continues earlier history: per user_id, the whole-second time
+    (``seed_sec``) and date (``seed_date``) of the event just before these
+    events and its session number (``seed_number``). Without a seed every
+    user starts fresh.
     """
     timeout = timeout_minutes * 60
     e = _events_in_scope(events, start, split_seconds)
@@ -76,10 +82,25 @@ def session_flags(
     buckets = buckets.withColumn("carry_sec", F.lag("last.sec").over(w_user)).withColumn(
         "carry_date", F.lag("last.event_date").over(w_user)
     )
+    base = F.lit(0)
+    if seed is not None:
+        s = seed.select(
+            F.coalesce("user_id", F.lit(0)).alias("ukey"),
+            F.col("user_id").isNull().alias("anon"),
+            "seed_sec",
+            "seed_date",
+            "seed_number",
+        )
+        buckets = (
+            buckets.join(s, _USER, "left")
+            .withColumn("carry_sec", F.coalesce("carry_sec", "seed_sec"))
+            .withColumn("carry_date", F.coalesce("carry_date", "seed_date"))
+        )
+        base = F.coalesce("seed_number", F.lit(0))
     first_new = (F.col("carry_sec").isNull() | (F.col("first_sec") - F.col("carry_sec") >= timeout)).cast("int")
     before = w_user.rowsBetween(Window.unboundedPreceding, -1)
     buckets = buckets.withColumn("n_new", first_new + F.col("n_within")).withColumn(
-        "offset", F.coalesce(F.sum("n_new").over(before), F.lit(0))
+        "offset", base + F.coalesce(F.sum("n_new").over(before), F.lit(0))
     )
     carried = buckets.select(*_KEYS, "carry_sec", "carry_date", "offset")
 
