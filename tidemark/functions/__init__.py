@@ -15,10 +15,6 @@ from pyspark.sql import functions as F
 
 ColumnOrName = Column | str
 
-# The unix epoch as a zone-free timestamp: differences against it count
-# wall-clock seconds of TIMESTAMP_NTZ values without any time-zone shift.
-_EPOCH_NTZ = F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'")
-
 
 def col(c: ColumnOrName) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -68,9 +64,13 @@ def epoch_seconds(ts: ColumnOrName) -> Column:
     """Whole seconds since the epoch of a TIMESTAMP_NTZ, fraction truncated.
 
     Differences of these values count second boundaries crossed, so
-    09:00:00.9 -> 09:30:00.1 is 1800 seconds, not 1799.
+    09:00:00.9 -> 09:30:00.1 is 1800 seconds, not 1799. Built from the
+    date, hour, minute and second fields, which no time zone touches, so
+    the session time zone never shifts a wall-clock difference.
     """
-    return F.timestamp_diff("SECOND", _EPOCH_NTZ, col(ts))
+    t = col(ts)
+    day = F.unix_date(F.to_date(t)).cast("bigint")
+    return day * 86400 + F.hour(t) * 3600 + F.minute(t) * 60 + F.second(t)
 
 
 def minutes_2dp(seconds: ColumnOrName) -> Column:

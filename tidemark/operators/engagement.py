@@ -32,18 +32,20 @@ def _events_in_scope(events: DataFrame, start: str | dt.date | None, split_secon
     e = events
     if start is not None:
         e = e.where(F.col("event_time") >= ts_ntz_lit(start))
+    e = e.where(F.col("event_time").isNotNull())
     sec = epoch_seconds("event_time")
     return e.select(
         # NULL users form one user; a flag keeps them apart from any real id
-        # while every key stays a plain equi-join column.
+        # while every key stays a plain, non-nullable equi-join column. The
+        # user id itself is rebuilt from the two at the end, so both uses of
+        # this frame read the same columns and share one shuffle.
         F.coalesce("user_id", F.lit(0)).alias("ukey"),
         F.col("user_id").isNull().alias("anon"),
-        "user_id",
         "event_time",
         "event_date",
         "event_name",
         sec.alias("sec"),
-        F.floor(sec / F.lit(split_seconds)).alias("bucket"),
+        F.coalesce(F.floor(sec / F.lit(split_seconds)), F.lit(0)).alias("bucket"),
     )
 
 
@@ -123,7 +125,7 @@ def session_flags(
         "user_session_number", (F.col("offset") + F.sum("new_session").over(w_running)).cast("bigint")
     )
     return f.select(
-        "user_id",
+        F.when(~F.col("anon"), F.col("ukey")).alias("user_id"),
         "event_date",
         "event_time",
         "event_name",
