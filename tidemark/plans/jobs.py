@@ -13,6 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.operators import engagement
 from tidemark.plans import reports
 from tidemark.session import work_dir
 from tidemark.sources import loaders, tables
@@ -78,8 +79,6 @@ NIGHTLY_REPORTS = [
     "weekly_cohort_retention",
     "monthly_cohort_retention",
     "sessions_frame",
-    "engagement_daily_summary",
-    "session_length_quantiles",
     "net_revenue_retention",
     "gross_revenue_retention",
     "arr_waterfall",
@@ -102,13 +101,20 @@ def nightly_metrics_refresh(spark: SparkSession, base: str, out_dir: str | None
     out = _out(spark, out_dir, "nightly_metrics_refresh")
     latest = tables.app_events(spark, base).agg(F.max("event_date").alias("d")).first()["d"]
     written = []
-    for name in NIGHTLY_REPORTS:
-        df = getattr(reports, name)(spark, base)
-        table = name.removesuffix("_frame")
-        partition = ["date"] if name == "sessions_frame" else []
+
+    def save(table: str, df: DataFrame, partition=()) -> None:
         entry = commit_snapshot(df, os.path.join(out, table), partition, {"job": "nightly", "through": latest})
         rows = spark.read.parquet(entry["path"]).count()
         written.append((table, latest, entry["version"], rows, entry["path"]))
+
+    for name in NIGHTLY_REPORTS:
+        table = name.removesuffix("_frame")
+        save(table, getattr(reports, name)(spark, base), ["date"] if table == "sessions" else [])
+    # The engagement reports read the sessions table just written, so the
+    # sessions are built once and the reports start from stored rows.
+    stored_sessions = read_snapshot(spark, os.path.join(out, "sessions"))
+    save("engagement_daily_summary", engagement.engagement_daily_summary(stored_sessions))
+    save("session_length_quantiles", engagement.session_length_quantiles(stored_sessions))
     return spark.createDataFrame(
         written, "table string, through_date date, version bigint, rows bigint, path string"
     )
