@@ -17,7 +17,8 @@ REPORTS = [
     "day_n_retention_curve", "cohort_sizes", "cohort_activity", "weekly_cohort_retention",
     "cohort_retention_by_channel", "monthly_cohort_retention", "event_gaps", "session_numbers", "sessions_frame",
     "user_time_spent", "time_spent_per_dau", "user_session_counts", "sessions_per_user", "time_per_session",
-    "engagement_daily_summary", "session_length_quantiles", "month_end_arr", "subscriber_net_movement",
+    "engagement_daily_summary", "session_length_quantiles", "weekly_engagement_summary", "month_end_arr",
+    "subscriber_net_movement", "arr_cohort_retention",
     "expansion_contraction", "churned_arr", "arr_movements", "net_revenue_retention", "gross_revenue_retention",
     "arr_waterfall", "subscriber_arr_balance", "arr_from_ledger", "clean_ledger", "daily_event_volume",
     "rolling_volume", "moving_stats", "outlier_thresholds", "flag_outliers", "volume_alerts",

@@ -243,6 +243,28 @@ def engagement_daily_summary(sessions_df: DataFrame) -> DataFrame:
     )
 
 
+def weekly_engagement_summary(sessions_df: DataFrame) -> DataFrame:
+    """Active users, session rows and engagement means per Monday week.
+
+    A user counts once per week however many days they were active (the
+    NULL user counting as one); time per user is the week's total minutes
+    over those users.
+    """
+    per_user = sessions_df.groupBy(F.trunc("date", "week").alias("week"), "user_id").agg(
+        F.sum("session_length").alias("minutes"), F.count("*").alias("sessions")
+    )
+    total = F.sum("minutes").cast("double")
+    n_sessions = F.sum("sessions")
+    n_users = F.count("*")
+    return per_user.groupBy("week").agg(
+        n_users.cast("bigint").alias("active_users"),
+        n_sessions.cast("bigint").alias("sessions"),
+        (total / n_users).alias("time_spent_per_wau"),
+        (n_sessions.cast("double") / n_users).alias("sessions_per_user"),
+        (total / n_sessions).alias("avg_time_per_session"),
+    )
+
+
 def session_length_quantiles(sessions_df: DataFrame, accuracy: int = 10000) -> DataFrame:
     """Approximate daily median, 90th and 99th percentile of session length.
 

@@ -285,3 +285,33 @@ def arr_from_ledger(ledger: DataFrame, end) -> DataFrame:
         "date", F.coalesce("net", F.lit(0).cast("decimal(28,2)")).alias("net")
     )
     return rows.select("date", F.sum("net").over(w).cast("decimal(28,2)").alias("arr"))
+
+
+def arr_cohort_retention(ledger: DataFrame, end) -> DataFrame:
+    """ARR kept by each subscriber start-month cohort in every later month.
+
+    A subscriber belongs to the cohort of the month of their first
+    movement. Per cohort and month: the number of subscribers, the cohort's
+    ARR at the end of its first month, its ARR at the end of the month, and
+    net retention as a percent of the starting ARR (NULL when that is 0).
+    Built on the per-subscriber month-end balances, so each subscriber
+    contributes one row per month.
+    """
+    bal = subscriber_arr_balance(ledger, end)
+    first = Window.partitionBy("subscriber_id")
+    bal = bal.withColumn("cohort_month", F.min("month").over(first))
+    per = bal.groupBy("cohort_month", "month").agg(
+        F.count("*").alias("subscribers"), F.sum("arr").alias("arr")
+    )
+    start = per.where(F.col("month") == F.col("cohort_month")).select("cohort_month", F.col("arr").alias("starting_arr"))
+    out = per.join(start, "cohort_month", "inner")
+    return out.select(
+        "cohort_month",
+        "month",
+        F.months_between("month", "cohort_month").cast("bigint").alias("months_since_start"),
+        F.col("subscribers").cast("bigint"),
+        F.col("starting_arr").cast("decimal(28,2)"),
+        F.col("arr").cast("decimal(28,2)"),
+        F.when(F.col("starting_arr") != 0, (F.lit(100.0) * F.col("arr").cast("double")
+                                            / F.col("starting_arr").cast("double"))).alias("net_retention"),
+    )

@@ -204,6 +204,10 @@ def engagement_daily_summary(spark: SparkSession, base: str) -> DataFrame:
     return engagement.engagement_daily_summary(sessions_frame(spark, base))
 
 
+def weekly_engagement_summary(spark: SparkSession, base: str) -> DataFrame:
+    return engagement.weekly_engagement_summary(sessions_frame(spark, base))
+
+
 def session_length_quantiles(spark: SparkSession, base: str) -> DataFrame:
     return engagement.session_length_quantiles(sessions_frame(spark, base))
 
@@ -251,6 +255,10 @@ def subscriber_arr_balance(spark: SparkSession, base: str) -> DataFrame:
     return revenue.subscriber_arr_balance(tables.arr_ledger(spark, base), END)
 
 
+def arr_cohort_retention(spark: SparkSession, base: str) -> DataFrame:
+    return revenue.arr_cohort_retention(tables.arr_ledger(spark, base), END)
+
+
 def arr_from_ledger(spark: SparkSession, base: str) -> DataFrame:
     return revenue.arr_from_ledger(tables.arr_ledger(spark, base), END)
 
