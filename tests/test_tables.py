@@ -156,3 +156,17 @@ def test_streaming_ledger_ingest(spark, tmp_path):
     assert clean == [(1, "new"), (2, "churn")]
     bad = spark.read.parquet(str(tmp_path / "out" / "arr_ledger_quarantine")).collect()
     assert [r.activity_id for r in bad] == [3]
+
+
+def test_changelog_compaction_keeps_the_view(spark, tmp_path):
+    from tidemark.streaming.changelog import append_changes, compact, current, read_changes
+
+    root = str(tmp_path / "t")
+    append_changes(spark.createDataFrame([(1, "a"), (2, "b")], "k int, v string"), root, 0)
+    append_changes(spark.createDataFrame([(1, "c")], "k int, v string"), root, 1)
+    append_changes(spark.createDataFrame([(2, "b")], "k int, v string"), root, 1, deleted=True)
+    compact(spark, root, ["k"], 1)
+    append_changes(spark.createDataFrame([(3, "d")], "k int, v string"), root, 2)
+    view = sorted(tuple(r) for r in current(spark, root, ["k"]).collect())
+    assert view == [(1, "c"), (3, "d")]
+    assert read_changes(spark, root).agg({"batch_id": "min"}).first()[0] == 1

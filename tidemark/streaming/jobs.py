@@ -29,7 +29,7 @@ from tidemark.functions import as_date, date_lit, epoch_seconds, is_target, ts_n
 from tidemark.operators import activity, engagement, outliers
 from tidemark.sources import loaders
 from tidemark.sources.store import commit_snapshot, read_snapshot
-from tidemark.streaming.changelog import append_changes, current, read_changes
+from tidemark.streaming.changelog import append_changes, compact, current, read_changes
 
 Trigger = dict
 
@@ -287,6 +287,7 @@ def sessions(
     timeout_minutes: int = 30,
     start="2022-01-01",
     seed_lookback_days: int = 62,
+    compact_every: int = 50,
 ) -> StreamingQuery:
     """Keep the sessions table current as events arrive, late ones included.
 
@@ -299,12 +300,16 @@ def sessions(
     merged away are deleted. Work per batch is bounded by how late events
     arrive, not by the length of a user's history.
 
-    The last row before c is looked up within ``seed_lookback_days`` first;
-    users with no row there (back after a long absence) are looked up over
-    the whole table, so the lookup is exact either way.
+    The continuation point comes from a per-user summary of each user's
+    last session row (one row per user), which serves every user whose new
+    events all follow their known history. Only users with late events
+    before their last row need the session table: their last row before c
+    is looked up within ``seed_lookback_days`` first and, for users with no
+    row there, over all earlier dates, so the lookup is exact either way.
     """
     store = os.path.join(out_dir, "session_events")
     table = os.path.join(out_dir, "sessions")
+    summary_root = os.path.join(out_dir, "session_users")
     cols = ["user_id", "event_time", "event_date", "event_name", "event_id"]
     scoped = stream.where(F.col("event_time") >= ts_ntz_lit(start)).select(*cols)
 
@@ -324,7 +329,10 @@ def sessions(
 
         cuts = batch.groupBy("user_id").agg(F.min("event_date").alias("cut"))
         min_cut = min(dates)
-        seed = _session_seeds(spark, table, cuts, min_cut, seed_lookback_days, batch_id)
+        seed, late = _summary_seeds(current(spark, summary_root, ["user_id"], before_batch=batch_id), cuts)
+        late_min = late.agg(F.min("cut")).first()[0] if late is not None else None
+        if late_min is not None:
+            seed = seed.unionByName(_session_seeds(spark, table, late, late_min, seed_lookback_days, batch_id))
         events = spark.read.parquet(store).where(
             (F.col("event_month") >= F.lit(min_cut.replace(day=1))) & (F.col("event_date") >= F.lit(min_cut))
         )
@@ -332,8 +340,28 @@ def sessions(
             "user_id", "event_time", "event_date", "event_name"
         )
         flags = engagement.session_flags(events, timeout_minutes, start, seed=seed)
-        fresh = engagement.sessions_from_flags(flags)
-        append_changes(fresh.withColumn("month", F.trunc("date", "month")), table, batch_id, ["month"])
+        append_changes(
+            engagement.sessions_from_flags(flags).withColumn("month", F.trunc("date", "month")),
+            table,
+            batch_id,
+            ["month"],
+        )
+        # Later steps read this batch's rows back instead of recomputing them.
+        fresh = spark.read.parquet(table).where((F.col("batch_id") == batch_id) & ~F.col("_deleted"))
+        fresh = fresh.select(*_SESSION_KEYS, "session_start_at", "session_end_at", "session_length").distinct()
+        last = fresh.groupBy("user_id").agg(F.max(F.struct("date", "user_session_number", "session_end_at")).alias("b"))
+        append_changes(
+            last.select(
+                "user_id",
+                F.col("b.date").alias("last_date"),
+                F.col("b.user_session_number").alias("last_number"),
+                F.col("b.session_end_at").alias("last_end"),
+            ),
+            summary_root,
+            batch_id,
+        )
+        if compact_every and batch_id % compact_every == compact_every - 1:
+            compact(spark, summary_root, ["user_id"], batch_id)
 
         recent_rows = (F.col("month") >= F.lit(min_cut.replace(day=1))) & (F.col("date") >= F.lit(min_cut))
         old = current(spark, table, _SESSION_KEYS, recent_rows, before_batch=batch_id)
@@ -351,6 +379,24 @@ def sessions(
     return _run(scoped, sink, checkpoint, trigger)
 
 
+def _summary_seeds(summary: DataFrame | None, cuts: DataFrame) -> tuple[DataFrame | None, DataFrame | None]:
+    """Seeds of the users whose known history ends before their cut, and the other known users.
+
+    Users absent from the summary have no history and need no seed.
+    """
+    if summary is None:
+        return None, None
+    known = _with_cut(summary, cuts)
+    before = known.where(F.col("last_date") < F.col("cut")).select(
+        "user_id",
+        epoch_seconds("last_end").alias("seed_sec"),
+        F.col("last_date").alias("seed_date"),
+        F.col("last_number").alias("seed_number"),
+    )
+    late = known.where(F.col("last_date") >= F.col("cut")).select("user_id", "cut")
+    return before, late
+
+
 def _session_seeds(spark, table: str, cuts: DataFrame, min_cut, lookback: int, batch_id: int) -> DataFrame | None:
     """Per affected user, the end time, date and number of their last session row before the cut."""
     if read_changes(spark, table) is None:
