@@ -9,6 +9,8 @@ Output columns and types are fixed here, in the order a report shows them.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -336,14 +338,21 @@ def approx_monthly_active_users_by_country(spark: SparkSession, base: str) -> Da
 def kpi_daily_dashboard(spark: SparkSession, base: str) -> DataFrame:
     """One row per calendar day with DAU, rolling MAU, stickiness, sign-ups, volume and alerts.
 
-    Every input is already one row per date, so the joins are between
-    calendar-sized tables.
+    The event log is reduced twice, once to distinct target user-days (which
+    feed both DAU and rolling MAU) and once to distinct events per day
+    (which feed both the volume column and the alerts); everything after
+    that joins calendar-sized tables.
     """
     events, users = _events(spark, base), _users(spark, base)
+    lookback = dt.date.fromisoformat(START) - dt.timedelta(days=29)
+    user_days = activity.distinct_user_days(activity.target_activity(events, TARGETS, lookback, END))
     dau = fill_calendar(
-        activity.active_users(events, "day", START, END, TARGETS), "date", START, AS_OF, zero_cols=["users"]
+        user_days.where(F.col("event_date") >= F.lit(dt.date.fromisoformat(START)))
+        .groupBy(F.col("event_date").alias("date"))
+        .agg(F.count("*").alias("users")),
+        "date", START, AS_OF, zero_cols=["users"],
     ).withColumnRenamed("users", "dau")
-    mau = activity.rolling_active_users(events, 30, START, END, TARGETS, dense=True)
+    mau = activity.rolling_distinct_users(user_days, 30, START, END, dense=True)
     daily_signups = growth.signups_per_day(users).unionByName(
         dau.select("date", F.lit(0).cast("bigint").alias("signups"))
     ).groupBy("date").agg(F.sum("signups").alias("signups"))
@@ -351,7 +360,9 @@ def kpi_daily_dashboard(spark: SparkSession, base: str) -> DataFrame:
         "date", "rolling_new_users_30_days"
     )
     volume = outliers.daily_event_volume(events, START)
-    alerts = outliers.volume_alerts(events, START).select("date", F.lit(True).alias("is_alert"))
+    stats = outliers.moving_stats(outliers.rolling_volume(volume, 7), 14)
+    flags = outliers.flag_outliers(outliers.outlier_thresholds(stats, 2.0, 1.0))
+    alerts = outliers.volume_alerts_from_flags(flags).select("date", F.lit(True).alias("is_alert"))
     out = (
         dau.join(mau, "date", "left")
         .join(new, "date", "left")
