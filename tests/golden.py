@@ -1,4 +1,7 @@
-"""Builders for small hand-written inputs with the tables' schemas."""
+"""Builders for small hand-written inputs with the tables' schemas.
+
+All rows built here are made up for the tests.
+"""
 
 from __future__ import annotations
 

@@ -6,6 +6,7 @@ users and events just under and over the session timeout.
 
 from __future__ import annotations
 
+import calendar
 import datetime as dt
 import random
 
@@ -47,7 +48,7 @@ def brute_sessions(rows, timeout=1800):
         number, prev = 0, None
         numbers = []
         for t, _name, _date in evs:
-            sec = int(t.replace(microsecond=0).timestamp())
+            sec = calendar.timegm(t.timetuple())
             if prev is None or sec - prev >= timeout:
                 number += 1
             numbers.append(number)
