@@ -29,12 +29,11 @@ _USER = ["ukey", "anon"]
 
 
 def _events_in_scope(events: DataFrame, start: str | dt.date | None, split_seconds: int) -> DataFrame:
-    e = events
+    cond = F.col("event_time").isNotNull()
     if start is not None:
-        e = e.where(F.col("event_time") >= ts_ntz_lit(start))
-    e = e.where(F.col("event_time").isNotNull())
+        cond = cond & (F.col("event_time") >= ts_ntz_lit(start))
     sec = epoch_seconds("event_time")
-    return e.select(
+    return events.where(cond).select(
         # NULL users form one user; a flag keeps them apart from any real id
         # while every key stays a plain, non-nullable equi-join column. The
         # user id itself is rebuilt from the two at the end, so both uses of
@@ -68,62 +67,66 @@ def session_flags(
     user starts fresh.
     """
     timeout = timeout_minutes * 60
-    e = _events_in_scope(events, start, split_seconds)
     w_bucket = Window.partitionBy(*_KEYS).orderBy("event_time", "event_name")
-    e = e.withColumn("prev_sec", F.lag("sec").over(w_bucket)).withColumn(
-        "prev_date", F.lag("event_date").over(w_bucket)
-    )
+    e = _events_in_scope(events, start, split_seconds)
+    e = e.select("*", F.lag("sec").over(w_bucket).alias("prev_sec"), F.lag("event_date").over(w_bucket).alias("prev_date"))
     within_new = F.col("prev_sec").isNotNull() & (F.col("sec") - F.col("prev_sec") >= timeout)
 
+    # One row per user and bucket: its first second, its last event and the
+    # sessions opened inside it; a per-user window then carries the previous
+    # bucket's last event and the sessions opened before each bucket.
+    w_user = Window.partitionBy(*_USER).orderBy("bucket")
     buckets = e.groupBy(*_KEYS).agg(
         F.min("sec").alias("first_sec"),
         F.max(F.struct("event_time", "event_name", "sec", "event_date")).alias("last"),
         F.sum(within_new.cast("int")).alias("n_within"),
     )
-    w_user = Window.partitionBy(*_USER).orderBy("bucket")
-    buckets = buckets.withColumn("carry_sec", F.lag("last.sec").over(w_user)).withColumn(
-        "carry_date", F.lag("last.event_date").over(w_user)
+    buckets = buckets.select(
+        *_KEYS,
+        "first_sec",
+        "n_within",
+        F.lag("last.sec").over(w_user).alias("carry_sec"),
+        F.lag("last.event_date").over(w_user).alias("carry_date"),
     )
-    base = F.lit(0)
+    carry_sec, carry_date, base = F.col("carry_sec"), F.col("carry_date"), F.lit(0)
     if seed is not None:
-        s = seed.select(
-            F.coalesce("user_id", F.lit(0)).alias("ukey"),
-            F.col("user_id").isNull().alias("anon"),
-            "seed_sec",
-            "seed_date",
-            "seed_number",
-        )
-        buckets = (
-            buckets.join(s, _USER, "left")
-            .withColumn("carry_sec", F.coalesce("carry_sec", "seed_sec"))
-            .withColumn("carry_date", F.coalesce("carry_date", "seed_date"))
+        buckets = buckets.join(
+            seed.select(
+                F.coalesce("user_id", F.lit(0)).alias("ukey"),
+                F.col("user_id").isNull().alias("anon"),
+                "seed_sec",
+                "seed_date",
+                "seed_number",
+            ),
+            _USER,
+            "left",
         )
+        carry_sec = F.coalesce("carry_sec", "seed_sec")
+        carry_date = F.coalesce("carry_date", "seed_date")
         base = F.coalesce("seed_number", F.lit(0))
-    first_new = (F.col("carry_sec").isNull() | (F.col("first_sec") - F.col("carry_sec") >= timeout)).cast("int")
+    first_new = (carry_sec.isNull() | (F.col("first_sec") - carry_sec >= timeout)).cast("int")
     before = w_user.rowsBetween(Window.unboundedPreceding, -1)
-    buckets = buckets.withColumn("n_new", first_new + F.col("n_within")).withColumn(
-        "offset", base + F.coalesce(F.sum("n_new").over(before), F.lit(0))
+    carried = buckets.select(
+        *_KEYS,
+        carry_sec.alias("carry_sec"),
+        carry_date.alias("carry_date"),
+        (base + F.coalesce(F.sum(first_new + F.col("n_within")).over(before), F.lit(0))).alias("offset"),
     )
-    carried = buckets.select(*_KEYS, "carry_sec", "carry_date", "offset")
 
-    f = e.join(carried, _KEYS, "inner")
     gap = F.col("sec") - F.coalesce("prev_sec", "carry_sec")
-    f = f.withColumn("gap_seconds", gap)
-    f = f.withColumn(
-        "new_session", (F.col("gap_seconds").isNull() | (F.col("gap_seconds") >= timeout)).cast("int")
-    ).withColumn(
-        "new_day",
-        (
-            F.col("gap_seconds").isNull()
-            | (F.col("event_date") != F.coalesce("prev_date", "carry_date"))
-        ).cast("int"),
+    f = e.join(carried, _KEYS, "inner").select(
+        *_KEYS,
+        "event_date",
+        "event_time",
+        "event_name",
+        "offset",
+        gap.alias("gap_seconds"),
+        (gap.isNull() | (gap >= timeout)).cast("int").alias("new_session"),
+        (gap.isNull() | (F.col("event_date") != F.coalesce("prev_date", "carry_date"))).cast("int").alias("new_day"),
     )
     w_running = Window.partitionBy(*_KEYS).orderBy("event_time").rangeBetween(
         Window.unboundedPreceding, Window.currentRow
     )
-    f = f.withColumn(
-        "user_session_number", (F.col("offset") + F.sum("new_session").over(w_running)).cast("bigint")
-    )
     return f.select(
         F.when(~F.col("anon"), F.col("ukey")).alias("user_id"),
         "event_date",
@@ -132,7 +135,7 @@ def session_flags(
         "gap_seconds",
         "new_session",
         "new_day",
-        "user_session_number",
+        (F.col("offset") + F.sum("new_session").over(w_running)).cast("bigint").alias("user_session_number"),
     )
 
 
