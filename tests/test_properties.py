@@ -127,3 +127,26 @@ def test_approximate_counts_are_close(spark, small_dir):
     errors = sorted(abs(est[k] - exact[k]) / exact[k] for k in exact)
     assert errors[-1] <= 0.06
     assert errors[int(0.95 * (len(errors) - 1))] <= 0.02
+
+
+def test_dau_never_exceeds_rolling_mau_and_retention_is_a_percent(spark, small_dir):
+    from tidemark.plans import reports
+
+    for r in reports.stickiness(spark, small_dir).collect():
+        assert 0 < r.dau <= r.rolling_mau_30_days
+        assert 0 < r.dau_over_mau <= 1
+    for r in reports.day_n_retention_curve(spark, small_dir).collect():
+        assert 0 <= r.retention <= 100 and r.returned_users <= r.new_users
+    for r in reports.weekly_cohort_retention(spark, small_dir).collect():
+        assert 0 < r.weekly_retention_over_starting_week <= 100
+
+
+def test_growth_by_lag_equals_calendar_without_gaps(spark):
+    from tidemark.operators.series import growth_by_calendar, growth_by_lag
+
+    rng = random.Random(7)
+    months = [dt.date(2021 + i // 12, i % 12 + 1, 1) for i in range(36)]
+    series = spark.createDataFrame([(m, rng.randrange(0, 50)) for m in months], "month date, mau bigint")
+    a = {r.month: r.growth for r in growth_by_lag(series, "month", "mau", 12, "prior", "growth").collect()}
+    b = {r.month: r.growth for r in growth_by_calendar(series, "month", "mau", 12, "prior", "growth").collect()}
+    assert a == b
