@@ -15,7 +15,7 @@ REPORTS = [
     "user_first_last_activity", "new_users_weekly", "resurrected_users", "churned_users", "quick_ratio",
     "growth_accounting_weekly", "rolling_new_users", "new_user_share", "day1_retention", "day7_retention",
     "day_n_retention_curve", "cohort_sizes", "cohort_activity", "weekly_cohort_retention",
-    "cohort_retention_by_channel", "monthly_cohort_retention", "event_gaps", "session_numbers", "sessions_frame",
+    "cohort_retention_by_channel", "retention_by_platform", "monthly_cohort_retention", "event_gaps", "session_numbers", "sessions_frame",
     "user_time_spent", "time_spent_per_dau", "user_session_counts", "sessions_per_user", "time_per_session",
     "engagement_daily_summary", "session_length_quantiles", "weekly_engagement_summary", "month_end_arr",
     "subscriber_net_movement", "arr_cohort_retention",

@@ -161,6 +161,10 @@ def cohort_retention_by_channel(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
+def retention_by_platform(spark: SparkSession, base: str) -> DataFrame:
+    return retention.retention_by_first_platform(_events(spark, base), _users(spark, base), START, TARGETS)
+
+
 def monthly_cohort_retention(spark: SparkSession, base: str) -> DataFrame:
     return retention.monthly_cohort_retention(_events(spark, base), _users(spark, base), START, TARGETS).select(
         "cohort_month", "months_since_created", "cohort_size", "retained_users", "retention"
