@@ -170,3 +170,19 @@ def test_changelog_compaction_keeps_the_view(spark, tmp_path):
     view = sorted(tuple(r) for r in current(spark, root, ["k"]).collect())
     assert view == [(1, "c"), (3, "d")]
     assert read_changes(spark, root).agg({"batch_id": "min"}).first()[0] == 1
+
+
+def test_rerunning_the_event_load_gives_the_same_table(spark, small_dir, tmp_path):
+    from tidemark.sources.tables import app_events
+
+    raw = app_events(spark, small_dir)
+    out = str(tmp_path / "load")
+    first = loaders.load_events(raw, out)
+    rows_1 = sorted(map(tuple, read_snapshot(spark, first["events_table"]).select(*loaders.EVENT_COLUMNS).collect()),
+                    key=str)
+    second = loaders.load_events(raw, out)
+    rows_2 = sorted(map(tuple, read_snapshot(spark, second["events_table"]).select(*loaders.EVENT_COLUMNS).collect()),
+                    key=str)
+    assert latest_commit(spark, second["events_table"])["version"] == 2
+    assert rows_1 == rows_2 and first["rows_written"] == second["rows_written"] == len(rows_1)
+    assert len({r[0] for r in rows_1}) == len(rows_1)
