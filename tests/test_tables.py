@@ -126,6 +126,8 @@ def test_streaming_sessions_merge_late_events_and_resume(spark, tmp_path):
     everything = spark.createDataFrame([r for b in batches for r in b], APP_EVENTS_SCHEMA)
     want = sorted(tuple(r) for r in engagement.sessions(everything, 30, "2022-01-01").fillna(-1, ["user_id"]).collect())
     assert got == want
+    progress = sorted(r.batch_id for r in sj.read_progress(spark, out).collect())
+    assert progress == [0, 1, 2]
 
 
 def test_streaming_counts_and_ingest(spark, tmp_path):

@@ -310,7 +310,8 @@ def sessions(
     store = os.path.join(out_dir, "session_events")
     table = os.path.join(out_dir, "sessions")
     summary_root = os.path.join(out_dir, "session_users")
-    cols = ["user_id", "event_time", "event_date", "event_name", "event_id"]
+    progress = os.path.join(out_dir, "progress")
+    cols = ["user_id", "event_time", "event_date", "event_name", "event_id", "received_at"]
     scoped = stream.where(F.col("event_time") >= ts_ntz_lit(start)).select(*cols)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
@@ -318,6 +319,13 @@ def sessions(
         dates = [r[0] for r in batch.select("event_date").distinct().collect()]
         if not dates:
             return
+        _merge_sessions(spark, batch, batch_id, dates)
+        # The checkpoint already makes a restart resume after the last
+        # committed batch; this record shows how far arrivals were merged.
+        stats = batch.agg(F.max("received_at").alias("last_received_at"), F.count("*").alias("rows"))
+        stats.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("append").parquet(progress)
+
+    def _merge_sessions(spark: SparkSession, batch: DataFrame, batch_id: int, dates: list) -> None:
         months = sorted({d.replace(day=1) for d in dates})
         stored = _read_or_none(spark, store, F.col("event_month").isin(months) & F.col("event_date").isin(dates))
         new = batch.dropDuplicates(["event_date", "event_id"])
@@ -428,6 +436,11 @@ def _with_cut(df: DataFrame, cuts: DataFrame) -> DataFrame:
     return df.join(k, df.user_id.eqNullSafe(k._cut_user), "inner").drop("_cut_user")
 
 
+def read_progress(spark: SparkSession, out_dir: str) -> DataFrame | None:
+    """Per merged batch of the sessions job: its id, last arrival time and row count."""
+    return read_changes(spark, os.path.join(out_dir, "progress"))
+
+
 def read_sessions(spark: SparkSession, out_dir: str) -> DataFrame | None:
     rows = current(spark, os.path.join(out_dir, "sessions"), _SESSION_KEYS)
     if rows is None:
