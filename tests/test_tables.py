@@ -117,10 +117,13 @@ def test_streaming_sessions_merge_late_events_and_resume(spark, tmp_path):
     batches = _stream_rows(spark)
     landing, out, ck = str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "ck")
     _land(spark, landing, batches[:2], APP_EVENTS_SCHEMA)
-    q = sj.sessions(sj.arrivals(spark, landing, APP_EVENTS_SCHEMA, 1), out, ck, {"availableNow": True})
+    # Compacting after every batch exercises the summary's compaction too.
+    q = sj.sessions(sj.arrivals(spark, landing, APP_EVENTS_SCHEMA, 1), out, ck, {"availableNow": True},
+                    compact_every=1)
     q.awaitTermination()
     _land(spark, os.path.join(landing, "late"), batches[2:], APP_EVENTS_SCHEMA)
-    q = sj.sessions(sj.arrivals(spark, landing, APP_EVENTS_SCHEMA, 1), out, ck, {"availableNow": True})
+    q = sj.sessions(sj.arrivals(spark, landing, APP_EVENTS_SCHEMA, 1), out, ck, {"availableNow": True},
+                    compact_every=1)
     q.awaitTermination()
     got = sorted(tuple(r) for r in sj.read_sessions(spark, out).fillna(-1, ["user_id"]).collect())
     everything = spark.createDataFrame([r for b in batches for r in b], APP_EVENTS_SCHEMA)
@@ -136,7 +139,7 @@ def test_streaming_counts_and_ingest(spark, tmp_path):
     _land(spark, landing, batches, APP_EVENTS_SCHEMA)
     stream = sj.arrivals(spark, landing, APP_EVENTS_SCHEMA, 1)
     sj.active_users(stream, str(tmp_path / "au"), str(tmp_path / "ck1"), {"availableNow": True},
-                    targets=["click", "page_view"]).awaitTermination()
+                    targets=["click", "page_view"], compact_every=2).awaitTermination()
     dau = {r.date: r.users for r in sj.read_upserted(spark, str(tmp_path / "au"), "daily_active_users",
                                                       ["date"]).collect()}
     assert dau == {dt.date(2024, 1, 1): 2, dt.date(2024, 1, 2): 1, dt.date(2024, 1, 3): 1, dt.date(2024, 1, 5): 1}

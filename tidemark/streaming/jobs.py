@@ -52,6 +52,12 @@ def _run(df: DataFrame, sink, checkpoint: str, trigger: Trigger, mode: str = "ap
     return writer.trigger(**trigger).start()
 
 
+def _maybe_compact(spark: SparkSession, root: str, keys: list[str], batch_id: int, every: int) -> None:
+    """Compact a changelog after every ``every``-th micro-batch (never when ``every`` is 0)."""
+    if every and batch_id % every == every - 1:
+        compact(spark, root, keys, batch_id)
+
+
 def _read_or_none(spark: SparkSession, path: str, where=None) -> DataFrame | None:
     df = read_changes(spark, path)
     if df is not None and where is not None:
@@ -151,6 +157,7 @@ def active_users(
     end="2024-12-31",
     targets: Iterable[str] | None = ("page_view", "click", "purchase"),
     table: str = "daily_active_users",
+    compact_every: int = 50,
 ) -> StreamingQuery:
     """Keep exact active-user counts per day (or month) current.
 
@@ -174,6 +181,7 @@ def active_users(
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         append_changes(batch, root, batch_id)
+        _maybe_compact(batch.sparkSession, root, [period], batch_id, compact_every)
 
     return _run(counts, sink, checkpoint, trigger, "update")
 
@@ -190,6 +198,7 @@ def rolling_active_users(
     days: int = 30,
     start="2022-01-01",
     targets: Iterable[str] | None = ("page_view", "click", "purchase"),
+    compact_every: int = 50,
 ) -> StreamingQuery:
     """Keep the exact rolling distinct active users current.
 
@@ -224,6 +233,7 @@ def rolling_active_users(
         )
         fresh = activity.rolling_distinct_users(stored, days, lo, hi)
         append_changes(fresh, table_root, batch_id)
+        _maybe_compact(spark, table_root, ["date"], batch_id, compact_every)
 
     return _run(pairs, sink, checkpoint, trigger)
 
@@ -241,6 +251,7 @@ def volume_alerts(
     days: int = 14,
     sigma: float = 2.0,
     iqr_k: float = 1.0,
+    compact_every: int = 50,
 ) -> StreamingQuery:
     """Keep daily distinct-event counts and the event-volume alerts current.
 
@@ -262,6 +273,7 @@ def volume_alerts(
     def sink(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         append_changes(batch, daily_root, batch_id)
+        _maybe_compact(spark, daily_root, ["date"], batch_id, compact_every)
         daily = current(spark, daily_root, ["date"])
         stats = outliers.moving_stats(outliers.rolling_volume(daily, rows), days)
         flags = outliers.flag_outliers(outliers.outlier_thresholds(stats, sigma, iqr_k))
@@ -368,8 +380,7 @@ def sessions(
             summary_root,
             batch_id,
         )
-        if compact_every and batch_id % compact_every == compact_every - 1:
-            compact(spark, summary_root, ["user_id"], batch_id)
+        _maybe_compact(spark, summary_root, ["user_id"], batch_id, compact_every)
 
         recent_rows = (F.col("month") >= F.lit(min_cut.replace(day=1))) & (F.col("date") >= F.lit(min_cut))
         old = current(spark, table, _SESSION_KEYS, recent_rows, before_batch=batch_id)
