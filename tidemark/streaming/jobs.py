@@ -52,10 +52,12 @@ def _run(df: DataFrame, sink, checkpoint: str, trigger: Trigger, mode: str = "ap
     return writer.trigger(**trigger).start()
 
 
-def _maybe_compact(spark: SparkSession, root: str, keys: list[str], batch_id: int, every: int) -> None:
+def _maybe_compact(
+    spark: SparkSession, root: str, keys: list[str], batch_id: int, every: int, partition_by: Iterable[str] = ()
+) -> None:
     """Compact a changelog after every ``every``-th micro-batch (never when ``every`` is 0)."""
     if every and batch_id % every == every - 1:
-        compact(spark, root, keys, batch_id)
+        compact(spark, root, keys, batch_id, partition_by)
 
 
 def _read_or_none(spark: SparkSession, path: str, where=None) -> DataFrame | None:
@@ -381,6 +383,7 @@ def sessions(
             batch_id,
         )
         _maybe_compact(spark, summary_root, ["user_id"], batch_id, compact_every)
+        _maybe_compact(spark, table, _SESSION_KEYS, batch_id, compact_every, ["month"])
 
         recent_rows = (F.col("month") >= F.lit(min_cut.replace(day=1))) & (F.col("date") >= F.lit(min_cut))
         old = current(spark, table, _SESSION_KEYS, recent_rows, before_batch=batch_id)
