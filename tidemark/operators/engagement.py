@@ -19,10 +19,10 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemark.functions import epoch_seconds, mean, minutes_2dp, ts_ntz_lit
+from tidemark.functions import ColumnOrName, col, epoch_seconds, mean, minutes_2dp, ts_ntz_lit
 
 _KEYS = ["ukey", "anon", "bucket"]
 _USER = ["ukey", "anon"]
@@ -36,18 +36,24 @@ def _events_in_scope(events: DataFrame, start: str | dt.date | None, split_secon
     return events.where(cond).select(
         # NULL users form one user; a flag keeps them apart from any real id
         # while every key stays a plain, non-nullable equi-join column. The
-        # user id itself is rebuilt from the two at the end, so both uses of
-        # this frame read the same columns and share one shuffle.
+        # user id itself is rebuilt from the two at the end, and dates are
+        # derived from the seconds (event_date is the date of event_time),
+        # so both uses of this frame read the same columns and share one
+        # shuffle.
         F.coalesce("user_id", F.lit(0)).alias("ukey"),
         F.col("user_id").isNull().alias("anon"),
         "event_time",
-        "event_date",
         "event_name",
         sec.alias("sec"),
         F.coalesce(F.floor(sec / F.lit(split_seconds)), F.lit(0)).alias("bucket"),
     )
 
 
+def _day(sec: ColumnOrName) -> Column:
+    """Days since the epoch of a whole-second value from ``epoch_seconds``."""
+    return F.floor(col(sec) / F.lit(86400)).cast("int")
+
+
 def session_flags(
     events: DataFrame,
     timeout_minutes: int = 30,
@@ -58,76 +64,94 @@ def session_flags(
     """Every event with its gap to the user's previous event and session number.
 
     Columns: user_id, event_date, event_time, event_name, gap_seconds,
+    new_session, new_day, user_session_number (see ``_keyed_flags``).
+    """
+    return _keyed_flags(events, timeout_minutes, start, split_seconds, seed).drop(*_KEYS)
+
+
+def _keyed_flags(
+    events: DataFrame,
+    timeout_minutes: int,
+    start: str | dt.date | None,
+    split_seconds: int,
+    seed: DataFrame | None = None,
+) -> DataFrame:
+    """Session flags that keep the (ukey, anon, bucket) partition columns.
+
+    The result stays hash-partitioned on those columns, so any grouping
+    that includes them runs without another shuffle of the events.
+
+    Columns: ukey, anon, bucket, user_id, event_date, event_time, event_name, gap_seconds,
     new_session, new_day, user_session_number. Ties in time are ordered by
     event name; events at one instant share a session number.
 
     ``seed`` continues earlier history: per user_id, the whole-second time
-    (``seed_sec``) and date (``seed_date``) of the event just before these
-    events and its session number (``seed_number``). Without a seed every
+    (``seed_sec``) of the event just before these events and its session
+    number (``seed_number``); other seed columns are ignored. Without a seed every
     user starts fresh.
     """
     timeout = timeout_minutes * 60
     w_bucket = Window.partitionBy(*_KEYS).orderBy("event_time", "event_name")
     e = _events_in_scope(events, start, split_seconds)
-    e = e.select("*", F.lag("sec").over(w_bucket).alias("prev_sec"), F.lag("event_date").over(w_bucket).alias("prev_date"))
+    e = e.select("*", F.lag("sec").over(w_bucket).alias("prev_sec"))
     within_new = F.col("prev_sec").isNotNull() & (F.col("sec") - F.col("prev_sec") >= timeout)
 
     # One row per user and bucket: its first second, its last event and the
     # sessions opened inside it; a per-user window then carries the previous
     # bucket's last event and the sessions opened before each bucket.
     w_user = Window.partitionBy(*_USER).orderBy("bucket")
+    # The last event's second is the bucket's largest, since seconds grow
+    # with event_time; plain min and max keep this a hash aggregate.
     buckets = e.groupBy(*_KEYS).agg(
         F.min("sec").alias("first_sec"),
-        F.max(F.struct("event_time", "event_name", "sec", "event_date")).alias("last"),
+        F.max("sec").alias("last_sec"),
         F.sum(within_new.cast("int")).alias("n_within"),
     )
     buckets = buckets.select(
         *_KEYS,
         "first_sec",
         "n_within",
-        F.lag("last.sec").over(w_user).alias("carry_sec"),
-        F.lag("last.event_date").over(w_user).alias("carry_date"),
+        F.lag("last_sec").over(w_user).alias("carry_sec"),
     )
-    carry_sec, carry_date, base = F.col("carry_sec"), F.col("carry_date"), F.lit(0)
+    carry_sec, base = F.col("carry_sec"), F.lit(0)
     if seed is not None:
         buckets = buckets.join(
             seed.select(
                 F.coalesce("user_id", F.lit(0)).alias("ukey"),
                 F.col("user_id").isNull().alias("anon"),
                 "seed_sec",
-                "seed_date",
                 "seed_number",
             ),
             _USER,
             "left",
         )
         carry_sec = F.coalesce("carry_sec", "seed_sec")
-        carry_date = F.coalesce("carry_date", "seed_date")
         base = F.coalesce("seed_number", F.lit(0))
     first_new = (carry_sec.isNull() | (F.col("first_sec") - carry_sec >= timeout)).cast("int")
     before = w_user.rowsBetween(Window.unboundedPreceding, -1)
     carried = buckets.select(
         *_KEYS,
         carry_sec.alias("carry_sec"),
-        carry_date.alias("carry_date"),
         (base + F.coalesce(F.sum(first_new + F.col("n_within")).over(before), F.lit(0))).alias("offset"),
     )
 
-    gap = F.col("sec") - F.coalesce("prev_sec", "carry_sec")
+    before_sec = F.coalesce("prev_sec", "carry_sec")
+    gap = F.col("sec") - before_sec
     f = e.join(carried, _KEYS, "inner").select(
         *_KEYS,
-        "event_date",
+        F.date_from_unix_date(_day("sec")).alias("event_date"),
         "event_time",
         "event_name",
         "offset",
         gap.alias("gap_seconds"),
         (gap.isNull() | (gap >= timeout)).cast("int").alias("new_session"),
-        (gap.isNull() | (F.col("event_date") != F.coalesce("prev_date", "carry_date"))).cast("int").alias("new_day"),
+        (gap.isNull() | (_day("sec") != _day(before_sec))).cast("int").alias("new_day"),
     )
     w_running = Window.partitionBy(*_KEYS).orderBy("event_time").rangeBetween(
         Window.unboundedPreceding, Window.currentRow
     )
     return f.select(
+        *_KEYS,
         F.when(~F.col("anon"), F.col("ukey")).alias("user_id"),
         "event_date",
         "event_time",
@@ -145,8 +169,10 @@ def event_gaps(events: DataFrame, timeout_minutes: int = 30, start=None, split_s
     The result is a set of distinct rows: exact duplicate events give one
     extra row with a gap of 0.00.
     """
-    f = session_flags(events, timeout_minutes, start, split_seconds)
-    return f.select(
+    out = ["date", "user_id", "time", "name", "mins_since_last_event", "new_session", "new_day"]
+    f = _keyed_flags(events, timeout_minutes, start, split_seconds)
+    rows = f.select(
+        *_KEYS,
         F.col("event_date").alias("date"),
         "user_id",
         F.col("event_time").alias("time"),
@@ -154,19 +180,33 @@ def event_gaps(events: DataFrame, timeout_minutes: int = 30, start=None, split_s
         minutes_2dp("gap_seconds").alias("mins_since_last_event"),
         "new_session",
         "new_day",
-    ).distinct()
+    )
+    return _distinct_in_place(rows, out)
 
 
 def session_numbers(events: DataFrame, timeout_minutes: int = 30, start=None, split_seconds: int = 3600) -> DataFrame:
     """Each distinct (date, user, time, name) with its session number."""
-    f = session_flags(events, timeout_minutes, start, split_seconds)
-    return f.select(
+    out = ["date", "user_id", "time", "name", "user_session_number"]
+    f = _keyed_flags(events, timeout_minutes, start, split_seconds)
+    rows = f.select(
+        *_KEYS,
         F.col("event_date").alias("date"),
         "user_id",
         F.col("event_time").alias("time"),
         F.col("event_name").alias("name"),
         "user_session_number",
-    ).distinct()
+    )
+    return _distinct_in_place(rows, out)
+
+
+def _distinct_in_place(rows: DataFrame, columns: list[str]) -> DataFrame:
+    """Distinct ``columns`` of keyed flag rows, without a shuffle of its own.
+
+    Equal rows share their user and second, hence their (ukey, anon, bucket)
+    partition, so de-duplicating on those keys as well gives the same rows
+    while reusing the partitioning the flags already have.
+    """
+    return rows.select(*_KEYS, *columns).distinct().select(*columns)
 
 
 def sessions_from_flags(flags: DataFrame) -> DataFrame:
