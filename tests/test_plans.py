@@ -17,7 +17,8 @@ REPORTS = [
     "day_n_retention_curve", "cohort_sizes", "cohort_activity", "weekly_cohort_retention",
     "cohort_retention_by_channel", "retention_by_platform", "monthly_cohort_retention", "event_gaps", "session_numbers", "sessions_frame",
     "user_time_spent", "time_spent_per_dau", "user_session_counts", "sessions_per_user", "time_per_session",
-    "engagement_daily_summary", "session_length_quantiles", "weekly_engagement_summary", "month_end_arr",
+    "engagement_daily_summary", "session_length_quantiles", "weekly_engagement_summary", "sessions_by_platform",
+    "month_end_arr",
     "subscriber_net_movement", "arr_cohort_retention",
     "expansion_contraction", "churned_arr", "arr_movements", "net_revenue_retention", "gross_revenue_retention",
     "arr_waterfall", "subscriber_arr_balance", "arr_from_ledger", "clean_ledger", "daily_event_volume",
@@ -59,3 +60,14 @@ def test_sessions_shuffle_the_log_once(spark, small_dir):
     df.collect()
     plan = _plan(df)
     assert "ReusedExchange" in plan
+
+
+@pytest.mark.parametrize("name", ["event_gaps", "session_numbers"])
+def test_gap_rows_deduplicate_on_the_flags_partitioning(spark, small_dir, name):
+    df = getattr(reports, name)(spark, small_dir)
+    df.collect()
+    final = _plan(df).split("Initial Plan")[0]
+    shuffles = [line.strip() for line in final.splitlines() if "Exchange hashpartitioning" in line]
+    # Events and bucket summaries shuffle on the user key; the distinct
+    # reuses that partitioning instead of shuffling every output column.
+    assert shuffles and all("hashpartitioning(ukey#" in line for line in shuffles), shuffles

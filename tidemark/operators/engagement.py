@@ -28,7 +28,9 @@ _KEYS = ["ukey", "anon", "bucket"]
 _USER = ["ukey", "anon"]
 
 
-def _events_in_scope(events: DataFrame, start: str | dt.date | None, split_seconds: int) -> DataFrame:
+def _events_in_scope(
+    events: DataFrame, start: str | dt.date | None, split_seconds: int, extra: tuple[str, ...] = ()
+) -> DataFrame:
     cond = F.col("event_time").isNotNull()
     if start is not None:
         cond = cond & (F.col("event_time") >= ts_ntz_lit(start))
@@ -46,6 +48,7 @@ def _events_in_scope(events: DataFrame, start: str | dt.date | None, split_secon
         "event_name",
         sec.alias("sec"),
         F.coalesce(F.floor(sec / F.lit(split_seconds)), F.lit(0)).alias("bucket"),
+        *extra,
     )
 
 
@@ -60,13 +63,15 @@ def session_flags(
     start: str | dt.date | None = None,
     split_seconds: int = 3600,
     seed: DataFrame | None = None,
+    extra: tuple[str, ...] = (),
 ) -> DataFrame:
     """Every event with its gap to the user's previous event and session number.
 
     Columns: user_id, event_date, event_time, event_name, gap_seconds,
-    new_session, new_day, user_session_number (see ``_keyed_flags``).
+    new_session, new_day, user_session_number (see ``_keyed_flags``), then
+    the input columns named in ``extra``, passed through unchanged.
     """
-    return _keyed_flags(events, timeout_minutes, start, split_seconds, seed).drop(*_KEYS)
+    return _keyed_flags(events, timeout_minutes, start, split_seconds, seed, extra).drop(*_KEYS)
 
 
 def _keyed_flags(
@@ -75,6 +80,7 @@ def _keyed_flags(
     start: str | dt.date | None,
     split_seconds: int,
     seed: DataFrame | None = None,
+    extra: tuple[str, ...] = (),
 ) -> DataFrame:
     """Session flags that keep the (ukey, anon, bucket) partition columns.
 
@@ -92,7 +98,7 @@ def _keyed_flags(
     """
     timeout = timeout_minutes * 60
     w_bucket = Window.partitionBy(*_KEYS).orderBy("event_time", "event_name")
-    e = _events_in_scope(events, start, split_seconds)
+    e = _events_in_scope(events, start, split_seconds, extra)
     e = e.select("*", F.lag("sec").over(w_bucket).alias("prev_sec"))
     within_new = F.col("prev_sec").isNotNull() & (F.col("sec") - F.col("prev_sec") >= timeout)
 
@@ -146,6 +152,7 @@ def _keyed_flags(
         gap.alias("gap_seconds"),
         (gap.isNull() | (gap >= timeout)).cast("int").alias("new_session"),
         (gap.isNull() | (_day("sec") != _day(before_sec))).cast("int").alias("new_day"),
+        *extra,
     )
     w_running = Window.partitionBy(*_KEYS).orderBy("event_time").rangeBetween(
         Window.unboundedPreceding, Window.currentRow
@@ -160,6 +167,7 @@ def _keyed_flags(
         "new_session",
         "new_day",
         (F.col("offset") + F.sum("new_session").over(w_running)).cast("bigint").alias("user_session_number"),
+        *extra,
     )
 
 
@@ -209,11 +217,14 @@ def _distinct_in_place(rows: DataFrame, columns: list[str]) -> DataFrame:
     return rows.select(*_KEYS, *columns).distinct().select(*columns)
 
 
-def sessions_from_flags(flags: DataFrame) -> DataFrame:
-    """Collapse numbered events into one row per (date, user, session number)."""
+def sessions_from_flags(flags: DataFrame, *more: Column) -> DataFrame:
+    """Collapse numbered events into one row per (date, user, session number).
+
+    ``more`` adds aggregates over each session row's events.
+    """
     return (
         flags.groupBy(F.col("event_date").alias("date"), "user_id", "user_session_number")
-        .agg(F.min("event_time").alias("session_start_at"), F.max("event_time").alias("session_end_at"))
+        .agg(F.min("event_time").alias("session_start_at"), F.max("event_time").alias("session_end_at"), *more)
         .withColumn(
             "session_length",
             minutes_2dp(epoch_seconds("session_end_at") - epoch_seconds("session_start_at")),
@@ -230,6 +241,23 @@ def sessions(events: DataFrame, timeout_minutes: int = 30, start=None, split_sec
     return sessions_from_flags(session_flags(events, timeout_minutes, start, split_seconds))
 
 
+def sessions_by_first_platform(
+    events: DataFrame, timeout_minutes: int = 30, start=None, split_seconds: int = 3600
+) -> DataFrame:
+    """Session rows and mean session length per day and platform.
+
+    Each session row (date, user, session number) counts under the platform
+    of its first event, the earliest by time and then event name; a NULL
+    platform is its own group. Lengths are those of the sessions table.
+    """
+    flags = session_flags(events, timeout_minutes, start, split_seconds, extra=("platform",))
+    rows = sessions_from_flags(flags, F.min(F.struct("event_time", "event_name", "platform")).alias("first"))
+    return rows.groupBy("date", F.col("first.platform").alias("platform")).agg(
+        F.count("*").alias("sessions"),
+        mean("session_length").alias("avg_time_per_session"),
+    )
+
+
 def user_day_engagement(sessions_df: DataFrame) -> DataFrame:
     """Per (date, user): minutes spent and number of session rows."""
     return sessions_df.groupBy("date", "user_id").agg(

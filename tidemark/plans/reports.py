@@ -206,6 +206,12 @@ def time_per_session(spark: SparkSession, base: str) -> DataFrame:
     return engagement.time_per_session(sessions_frame(spark, base))
 
 
+def sessions_by_platform(spark: SparkSession, base: str) -> DataFrame:
+    return engagement.sessions_by_first_platform(_events(spark, base), 30, START).select(
+        "date", "platform", F.col("sessions").cast("bigint"), "avg_time_per_session"
+    )
+
+
 def engagement_daily_summary(spark: SparkSession, base: str) -> DataFrame:
     return engagement.engagement_daily_summary(sessions_frame(spark, base))
 
