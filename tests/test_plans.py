@@ -19,7 +19,7 @@ REPORTS = [
     "user_time_spent", "time_spent_per_dau", "user_session_counts", "sessions_per_user", "time_per_session",
     "engagement_daily_summary", "session_length_quantiles", "weekly_engagement_summary", "sessions_by_platform",
     "month_end_arr",
-    "subscriber_net_movement", "arr_cohort_retention",
+    "subscriber_net_movement", "arr_cohort_retention", "arr_cohort_retention_by_plan",
     "expansion_contraction", "churned_arr", "arr_movements", "net_revenue_retention", "gross_revenue_retention",
     "arr_waterfall", "subscriber_arr_balance", "arr_from_ledger", "clean_ledger", "daily_event_volume",
     "rolling_volume", "moving_stats", "outlier_thresholds", "flag_outliers", "volume_alerts",

@@ -287,7 +287,9 @@ def arr_from_ledger(ledger: DataFrame, end) -> DataFrame:
     return rows.select("date", F.sum("net").over(w).cast("decimal(28,2)").alias("arr"))
 
 
-def arr_cohort_retention(ledger: DataFrame, end) -> DataFrame:
+def arr_cohort_retention(
+    ledger: DataFrame, end, segments: DataFrame | None = None, by: list[str] | tuple[str, ...] = ()
+) -> DataFrame:
     """ARR kept by each subscriber start-month cohort in every later month.
 
     A subscriber belongs to the cohort of the month of their first
@@ -296,12 +298,32 @@ def arr_cohort_retention(ledger: DataFrame, end) -> DataFrame:
     net retention as a percent of the starting ARR (NULL when that is 0).
     Built on the per-subscriber month-end balances, so each subscriber
     contributes one row per month.
+
+    ``segments`` (subscriber_id plus the ``by`` columns, one row per
+    subscriber) splits every cohort further; subscribers without a row
+    fall into the NULL segment.
     """
     bal = subscriber_arr_balance(ledger, end)
     first = Window.partitionBy("subscriber_id")
     bal = bal.withColumn("cohort_month", F.min("month").over(first))
-    per = bal.groupBy("cohort_month", "month").agg(
-        F.count("*").alias("subscribers"), F.sum("arr").alias("arr")
+    if segments is not None:
+        bal = bal.join(segments.select("subscriber_id", *by), "subscriber_id", "left")
+    keys = [*by, "cohort_month"]
+    per = bal.groupBy(*keys, "month").agg(F.count("*").alias("subscribers"), F.sum("arr").alias("arr"))
+    # The cohort's own first month is always present; a window over the
+    # small per-cohort table picks its ARR, NULL segments included.
+    starting = F.max(F.when(F.col("month") == F.col("cohort_month"), F.col("arr"))).over(Window.partitionBy(*keys))
+    out = per.withColumn("starting_arr", starting)
+    return out.select(
+        *by,
+        "cohort_month",
+        "month",
+        F.months_between("month", "cohort_month").cast("bigint").alias("months_since_start"),
+        F.col("subscribers").cast("bigint"),
+        F.col("starting_arr").cast("decimal(28,2)"),
+        F.col("arr").cast("decimal(28,2)"),
+        F.when(F.col("starting_arr") != 0, (F.lit(100.0) * F.col("arr").cast("double")
+                                            / F.col("starting_arr").cast("double"))).alias("net_retention"),
     )
     start = per.where(F.col("month") == F.col("cohort_month")).select("cohort_month", F.col("arr").alias("starting_arr"))
     out = per.join(start, "cohort_month", "inner")

@@ -271,6 +271,11 @@ def arr_cohort_retention(spark: SparkSession, base: str) -> DataFrame:
     return revenue.arr_cohort_retention(tables.arr_ledger(spark, base), END)
 
 
+def arr_cohort_retention_by_plan(spark: SparkSession, base: str) -> DataFrame:
+    plans = _users(spark, base).select(F.col("user_id").alias("subscriber_id"), "plan")
+    return revenue.arr_cohort_retention(tables.arr_ledger(spark, base), END, plans, ["plan"])
+
+
 def arr_from_ledger(spark: SparkSession, base: str) -> DataFrame:
     return revenue.arr_from_ledger(tables.arr_ledger(spark, base), END)
 
