@@ -217,14 +217,11 @@ def _distinct_in_place(rows: DataFrame, columns: list[str]) -> DataFrame:
     return rows.select(*_KEYS, *columns).distinct().select(*columns)
 
 
-def sessions_from_flags(flags: DataFrame, *more: Column) -> DataFrame:
-    """Collapse numbered events into one row per (date, user, session number).
-
-    ``more`` adds aggregates over each session row's events.
-    """
+def sessions_from_flags(flags: DataFrame) -> DataFrame:
+    """Collapse numbered events into one row per (date, user, session number)."""
     return (
         flags.groupBy(F.col("event_date").alias("date"), "user_id", "user_session_number")
-        .agg(F.min("event_time").alias("session_start_at"), F.max("event_time").alias("session_end_at"), *more)
+        .agg(F.min("event_time").alias("session_start_at"), F.max("event_time").alias("session_end_at"))
         .withColumn(
             "session_length",
             minutes_2dp(epoch_seconds("session_end_at") - epoch_seconds("session_start_at")),
@@ -251,7 +248,20 @@ def sessions_by_first_platform(
     platform is its own group. Lengths are those of the sessions table.
     """
     flags = session_flags(events, timeout_minutes, start, split_seconds, extra=("platform",))
-    rows = sessions_from_flags(flags, F.min(F.struct("event_time", "event_name", "platform")).alias("first"))
+    # A hash aggregate first reduces the events to one row per session row,
+    # name and platform; the sort-based minimum over (time, name, platform)
+    # then runs on those few rows only.
+    keys = [F.col("event_date").alias("date"), "user_id", "user_session_number"]
+    parts = flags.groupBy(*keys, "event_name", "platform").agg(
+        F.min("event_time").alias("first_at"), F.max("event_time").alias("last_at")
+    )
+    rows = parts.groupBy("date", "user_id", "user_session_number").agg(
+        F.min("first_at").alias("session_start_at"),
+        F.max("last_at").alias("session_end_at"),
+        F.min(F.struct("first_at", "event_name", "platform")).alias("first"),
+    ).withColumn(
+        "session_length", minutes_2dp(epoch_seconds("session_end_at") - epoch_seconds("session_start_at"))
+    )
     return rows.groupBy("date", F.col("first.platform").alias("platform")).agg(
         F.count("*").alias("sessions"),
         mean("session_length").alias("avg_time_per_session"),
