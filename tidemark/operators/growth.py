@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions import as_date, date_lit, ratio, ratio_or_zero, week_start
 from tidemark.operators.activity import rolling_active_users
-from tidemark.operators.series import _align, spine_between
+from tidemark.operators.series import _align
 
 
 def members(users: DataFrame, start: str | dt.date | None = None) -> DataFrame:
@@ -65,8 +65,12 @@ def _weekly_counts(events: DataFrame, users: DataFrame, start) -> DataFrame:
 
     A row (u, W) is a resurrection when u was not active in W-1 and was
     created in W-2 or earlier; it causes a churn in W+1 when u is not active
-    in W+1 and was created in W or earlier. Weeks are bounded below by the
-    week of ``start`` and above by the last week with any activity.
+    in W+1 and was created in W or earlier. Each user-week emits its own
+    counts and, when it causes a churn, one more row for the next week, so
+    a single aggregate over one pass of the per-user window gives every
+    count. Weeks are bounded below by the week of ``start`` and above by
+    the last week with any activity; a week may be present with all counts
+    0.
     """
     f = _flagged_user_weeks(events, users)
     prev_gap = F.col("prev_week").isNull() | (F.col("prev_week") < F.date_sub("week", 7))
@@ -75,18 +79,25 @@ def _weekly_counts(events: DataFrame, users: DataFrame, start) -> DataFrame:
     resurrected = prev_gap & known & (F.col("created_week") <= F.date_sub("week", 14))
     churn_next = next_gap & known & (F.col("created_week") <= F.col("week"))
     retained = F.col("prev_week") == F.date_sub("week", 7)
-    here = f.groupBy("week").agg(
-        F.count("*").alias("active_users"),
-        F.count(F.when(retained, 1)).alias("retained_users"),
-        F.count(F.when(resurrected, 1)).alias("resurrected_users"),
-    )
-    churn = (
-        f.where(churn_next)
-        .groupBy(F.date_add("week", 7).alias("week"))
-        .agg(F.count("*").alias("churned_users"))
+
+    def part(week, active, kept, back, churned):
+        return F.struct(
+            week.alias("week"), F.lit(active).alias("a"), kept.alias("r"), back.alias("s"), F.lit(churned).alias("c")
+        )
+
+    own = part(F.col("week"), 1, retained.cast("int"), resurrected.cast("int"), 0)
+    churn = part(F.date_add("week", 7), 0, F.lit(0), F.lit(0), 1)
+    parts = f.select(
+        F.explode(F.when(churn_next, F.array(own, churn)).otherwise(F.array(own))).alias("p")
+    ).select("p.*")
+    weekly = parts.groupBy("week").agg(
+        F.sum("a").alias("active_users"),
+        F.sum("r").alias("retained_users"),
+        F.sum("s").alias("resurrected_users"),
+        F.sum("c").alias("churned_users"),
     )
-    weekly = here.join(churn, "week", "full")
-    last_active = F.max(F.when(F.col("active_users").isNotNull(), F.col("week"))).over(Window.partitionBy())
+    # One row per week from here on, so the global window is calendar-bounded.
+    last_active = F.max(F.when(F.col("active_users") > 0, F.col("week"))).over(Window.partitionBy())
     weekly = weekly.withColumn("last_active_week", last_active).where(
         F.col("week") <= F.col("last_active_week")
     )
@@ -119,21 +130,29 @@ def growth_accounting(events: DataFrame, users: DataFrame, start=None) -> DataFr
     Every week from the week of ``start`` through the last week with any
     activity or sign-up is present; missing counts are 0. The quick ratio
     is (new + resurrected) / churned, and 0 when nobody churned.
+
+    The weekly counts and sign-ups meet in one small table with a row per
+    week that has either; weeks between two such rows (and from the week
+    of ``start`` to the first) are filled by a ``lead`` over that table, so
+    the event-side work runs once.
     """
-    weekly = _weekly_counts(events, users, start)
-    signups = new_users(users, start)
-    lo = _align(as_date(start), "week") if start is not None else None
-    bounds = (
-        weekly.select("week")
-        .unionByName(signups.select("week"))
-        .agg(F.min("week").alias("lo"), F.max("week").alias("hi"))
-    )
-    if lo is not None:
-        bounds = bounds.withColumn("lo", F.lit(lo))
-    spine = spine_between(bounds, "lo", "hi", "week", "week")
-    out = spine.join(weekly, "week", "left").join(signups, "week", "left")
     counts = ["active_users", "retained_users", "new_users", "resurrected_users", "churned_users"]
-    out = out.select("week", *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in counts])
+    weekly = _weekly_counts(events, users, start).join(new_users(users, start), "week", "full")
+    if start is not None:
+        lo = weekly.sparkSession.range(1).select(F.lit(_align(as_date(start), "week")).alias("week"))
+        weekly = weekly.unionByName(lo, allowMissingColumns=True).groupBy("week").agg(
+            *[F.sum(c).alias(c) for c in counts]
+        )
+    following = F.lead("week").over(Window.orderBy("week"))
+    upto = F.coalesce(F.date_sub(following, 7), F.col("week"))
+    filled = weekly.withColumn("upto", upto).select(
+        "*", F.explode(F.sequence(F.col("week"), F.col("upto"), F.expr("INTERVAL 7 DAYS"))).alias("filled_week")
+    )
+    own = F.col("filled_week") == F.col("week")
+    out = filled.select(
+        F.col("filled_week").alias("week"),
+        *[F.when(own, F.coalesce(c, F.lit(0))).otherwise(F.lit(0)).cast("bigint").alias(c) for c in counts],
+    )
     return out.withColumn(
         "quick_ratio", ratio_or_zero(F.col("new_users") + F.col("resurrected_users"), "churned_users")
     )
