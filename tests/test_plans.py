@@ -11,7 +11,7 @@ from tidemark.plans import reports
 REPORTS = [
     "daily_active_users", "weekly_active_users", "monthly_active_users_frame", "dau_by_platform",
     "fill_calendar_dau", "yoy_mau_growth_by_lag", "yoy_mau_growth_by_calendar", "rolling_active_users",
-    "rolling_active_users_dense", "rolling_mau_growth", "stickiness", "users_from_events",
+    "rolling_active_users_dense", "rolling_mau_growth", "stickiness", "stickiness_by_platform", "users_from_events",
     "user_first_last_activity", "new_users_weekly", "resurrected_users", "churned_users", "quick_ratio",
     "growth_accounting_weekly", "rolling_new_users", "new_user_share", "day1_retention", "day7_retention",
     "day_n_retention_curve", "cohort_sizes", "cohort_activity", "weekly_cohort_retention",

@@ -80,6 +80,8 @@ def rolling_distinct_users(
     end: str | dt.date | None = None,
     dense: bool = False,
     value_name: str = "rolling_mau_30_days",
+    by: Iterable[str] = (),
+    daily_name: str | None = None,
 ) -> DataFrame:
     """Exact distinct users active in ``[d - days + 1, d]`` for each date ``d``.
 
@@ -96,32 +98,43 @@ def rolling_distinct_users(
     Without ``dense`` the result has the active dates only; with it, every
     date from ``start`` to ``end``. ``start`` trims the output, never the
     lookback.
+
+    ``by`` names columns of ``activity`` that split the count (a NULL value
+    is its own group; not with ``dense``). ``daily_name`` adds the number of
+    distinct users active on the date itself, which is the number of
+    intervals starting there, so daily and rolling counts come from one
+    pass.
     """
-    ud = distinct_user_days(activity)
-    per_user = Window.partitionBy("user_id").orderBy("event_date")
+    by = list(by)
+    if dense and by:
+        raise ValueError("dense output is not available with by")
+    ud = activity.where(F.col("user_id").isNotNull()).select(*by, "user_id", "event_date").distinct()
+    per_user = Window.partitionBy(*by, "user_id").orderBy("event_date")
     horizon = F.date_add("event_date", days)
     stops = ud.select(
+        *by,
         "event_date",
         F.least(horizon, F.coalesce(F.lead("event_date").over(per_user), horizon)).alias("stop"),
     )
     deltas = stops.select(
-        F.col("event_date").alias("date"), F.lit(1).alias("delta"), F.lit(1).alias("active")
-    ).unionByName(stops.select(F.col("stop").alias("date"), F.lit(-1).alias("delta"), F.lit(0).alias("active")))
+        *by, F.col("event_date").alias("date"), F.lit(1).alias("delta"), F.lit(1).alias("active")
+    ).unionByName(stops.select(*by, F.col("stop").alias("date"), F.lit(-1).alias("delta"), F.lit(0).alias("active")))
     if dense:
         if start is None or end is None:
             raise ValueError("dense output needs both start and end")
         spine = calendar(activity.sparkSession, start, end, "day", "date")
         deltas = deltas.unionByName(spine.select("date", F.lit(0).alias("delta"), F.lit(0).alias("active")))
-    daily = deltas.groupBy("date").agg(F.sum("delta").alias("delta"), F.max("active").alias("active"))
-    running = Window.orderBy("date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    daily = deltas.groupBy(*by, "date").agg(F.sum("delta").alias("delta"), F.sum("active").alias("active"))
+    running = Window.partitionBy(*by).orderBy("date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     out = daily.withColumn(value_name, F.sum("delta").over(running).cast("bigint"))
     if not dense:
-        out = out.where(F.col("active") == 1)
+        out = out.where(F.col("active") > 0)
     if start is not None:
         out = out.where(F.col("date") >= date_lit(start))
     if end is not None:
         out = out.where(F.col("date") <= date_lit(end))
-    return out.select("date", value_name)
+    extra = [F.col("active").cast("bigint").alias(daily_name)] if daily_name else []
+    return out.select(*by, "date", *extra, value_name)
 
 
 def rolling_active_users(
@@ -167,14 +180,26 @@ def stickiness(
     start: str | dt.date | None = None,
     end: str | dt.date | None = None,
     targets: Iterable[str] | None = None,
+    by: Iterable[str] = (),
 ) -> DataFrame:
-    """Daily active users over rolling active users, per active date."""
-    dau = active_users(events, "day", start, end, targets, value_name="dau")
-    rolling = rolling_active_users(events, days, start, end, targets)
-    return (
-        dau.join(rolling, "date", "inner")
-        .withColumn("dau_over_mau", ratio("dau", "rolling_mau_30_days"))
-        .select("date", "dau", "rolling_mau_30_days", "dau_over_mau")
+    """Daily active users over rolling active users, per active date.
+
+    Both counts come from one reduction of the log to user-days: the daily
+    count is the number of coverage intervals starting on the date. ``by``
+    splits every count (for example by ``platform``; NULL is its own group),
+    each user counting in every group they were active in.
+    """
+    by = list(by)
+    lookback = None if start is None else as_date(start) - dt.timedelta(days=days - 1)
+    cond = F.col("user_id").isNotNull() & is_target("event_name", targets)
+    if lookback is not None:
+        cond = cond & (F.col("event_date") >= date_lit(lookback))
+    if end is not None:
+        cond = cond & (F.col("event_date") <= date_lit(end))
+    activity = events.where(cond).select(*by, "user_id", "event_date")
+    counts = rolling_distinct_users(activity, days, start, end, by=by, daily_name="dau")
+    return counts.withColumn("dau_over_mau", ratio("dau", "rolling_mau_30_days")).select(
+        "date", *by, "dau", "rolling_mau_30_days", "dau_over_mau"
     )
 
 

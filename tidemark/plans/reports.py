@@ -87,6 +87,10 @@ def stickiness(spark: SparkSession, base: str) -> DataFrame:
     return activity.stickiness(_events(spark, base), 30, START, None, TARGETS)
 
 
+def stickiness_by_platform(spark: SparkSession, base: str) -> DataFrame:
+    return activity.stickiness(_events(spark, base), 30, START, None, TARGETS, by=["platform"])
+
+
 def users_from_events(spark: SparkSession, base: str) -> DataFrame:
     return activity.users_from_events(_events(spark, base))
 
