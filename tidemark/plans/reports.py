@@ -357,21 +357,17 @@ def approx_monthly_active_users_by_country(spark: SparkSession, base: str) -> Da
 def kpi_daily_dashboard(spark: SparkSession, base: str) -> DataFrame:
     """One row per calendar day with DAU, rolling MAU, stickiness, sign-ups, volume and alerts.
 
-    The event log is reduced twice, once to distinct target user-days (which
-    feed both DAU and rolling MAU) and once to distinct events per day
+    The event log is reduced twice, once to distinct target user-days (whose
+    coverage intervals give both DAU and rolling MAU) and once to distinct events per day
     (which feed both the volume column and the alerts); everything after
     that joins calendar-sized tables.
     """
     events, users = _events(spark, base), _users(spark, base)
     lookback = dt.date.fromisoformat(START) - dt.timedelta(days=29)
-    user_days = activity.distinct_user_days(activity.target_activity(events, TARGETS, lookback, END))
-    dau = fill_calendar(
-        user_days.where(F.col("event_date") >= F.lit(dt.date.fromisoformat(START)))
-        .groupBy(F.col("event_date").alias("date"))
-        .agg(F.count("*").alias("users")),
-        "date", START, AS_OF, zero_cols=["users"],
-    ).withColumnRenamed("users", "dau")
-    mau = activity.rolling_distinct_users(user_days, 30, START, END, dense=True)
+    user_days = activity.target_activity(events, TARGETS, lookback, END)
+    # Every calendar day from START to END, with DAU (intervals starting
+    # that day) and rolling MAU from one pass over the user-days.
+    dau = activity.rolling_distinct_users(user_days, 30, START, END, dense=True, daily_name="dau")
     daily_signups = growth.signups_per_day(users).unionByName(
         dau.select("date", F.lit(0).cast("bigint").alias("signups"))
     ).groupBy("date").agg(F.sum("signups").alias("signups"))
@@ -383,8 +379,7 @@ def kpi_daily_dashboard(spark: SparkSession, base: str) -> DataFrame:
     flags = outliers.flag_outliers(outliers.outlier_thresholds(stats, 2.0, 1.0))
     alerts = outliers.volume_alerts_from_flags(flags).select("date", F.lit(True).alias("is_alert"))
     out = (
-        dau.join(mau, "date", "left")
-        .join(new, "date", "left")
+        dau.join(new, "date", "left")
         .join(volume, "date", "left")
         .join(alerts, "date", "left")
     )
