@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.operators import activity, approx, engagement, growth, outliers, profiles, retention, revenue
-from tidemark.operators.series import fill_calendar, growth_by_calendar, growth_by_lag
+from tidemark.operators.series import calendar, fill_calendar, growth_by_calendar, growth_by_lag
 from tidemark.sources import tables
 
 # Standard report parameters.
@@ -369,7 +369,7 @@ def kpi_daily_dashboard(spark: SparkSession, base: str) -> DataFrame:
     # that day) and rolling MAU from one pass over the user-days.
     dau = activity.rolling_distinct_users(user_days, 30, START, END, dense=True, daily_name="dau")
     daily_signups = growth.signups_per_day(users).unionByName(
-        dau.select("date", F.lit(0).cast("bigint").alias("signups"))
+        calendar(spark, START, END).select("date", F.lit(0).cast("bigint").alias("signups"))
     ).groupBy("date").agg(F.sum("signups").alias("signups"))
     new = growth.rolling_signups(daily_signups, 30, "rolling_new_users_30_days").select(
         "date", "rolling_new_users_30_days"
