@@ -5,6 +5,7 @@ from __future__ import annotations
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.golden import arr_daily, arr_history, arr_ledger, d, events, users
 from tidemark.operators import activity, engagement, growth, outliers, retention, revenue
@@ -69,6 +70,33 @@ def test_event_gaps_by_hand(spark):
     assert str(two[2].mins_since_last_event) == "44610.00" and two[2].new_day == 1
 
 
+def test_sessions_by_first_platform_by_hand(spark):
+    rows = [
+        (1, "2024-01-01 10:00:00", "page_view", 1),  # ties with the click below; the click sorts first
+        (1, "2024-01-01 10:00:00", "click", 2),
+        (1, "2024-01-01 10:10:00", "page_view", 3),
+        (1, "2024-01-01 11:00:00", "page_view", 4),  # new session, platform unknown
+        (1, "2024-01-01 23:50:00", "page_view", 5),  # new session that crosses midnight
+        (1, "2024-01-02 00:05:00", "page_view", 6),
+        (None, "2024-01-01 08:00:00", "click", 7),
+    ]
+    platform = {1: "ios", 2: "android", 3: "web", 4: None, 5: "ios", 6: "web", 7: "ios"}
+    ev = events(spark, rows)
+    ev = ev.withColumn(
+        "platform", F.element_at(F.create_map(*[F.lit(x) for kv in platform.items() for x in kv]), F.col("event_id"))
+    )
+    got = {
+        (r.date.isoformat(), r.platform): (r.sessions, r.avg_time_per_session)
+        for r in engagement.sessions_by_first_platform(ev, 30, "2024-01-01").collect()
+    }
+    assert got == {
+        ("2024-01-01", "android"): (1, 10.0),
+        ("2024-01-01", None): (1, 0.0),
+        ("2024-01-01", "ios"): (2, 0.0),
+        ("2024-01-02", "web"): (1, 0.0),
+    }
+
+
 def test_engagement_means_by_hand(spark):
     ev = events(spark, [r for r in SESSION_ROWS if r[0] is not None])
     s = engagement.sessions(ev, 30, "2024-01-01")
