@@ -28,11 +28,15 @@ def members(users: DataFrame, start: str | dt.date | None = None) -> DataFrame:
 
 def new_users(users: DataFrame, start: str | dt.date | None = None, period_name: str = "week",
               value_name: str = "new_users") -> DataFrame:
-    """Distinct users created per Monday week, active or not."""
+    """Distinct users created per Monday week, active or not.
+
+    The user table has one row per user, so a count of ids is the distinct
+    count and combines map-side without shuffling every user.
+    """
     return (
         members(users, start)
         .groupBy(week_start("created_date").alias(period_name))
-        .agg(F.count_distinct("user_id").alias(value_name))
+        .agg(F.count("user_id").alias(value_name))
     )
 
 
@@ -166,11 +170,11 @@ def quick_ratio(events: DataFrame, users: DataFrame, start=None) -> DataFrame:
 
 
 def signups_per_day(users: DataFrame) -> DataFrame:
-    """Distinct users created per day (NULL sign-up dates ignored)."""
+    """Distinct users created per day (NULL sign-up dates ignored; one row per user)."""
     return (
         users.where(F.col("created_date").isNotNull())
         .groupBy(F.col("created_date").alias("date"))
-        .agg(F.count_distinct("user_id").alias("signups"))
+        .agg(F.count("user_id").alias("signups"))
     )
 
 
