@@ -87,14 +87,15 @@ def _keyed_flags(
     The result stays hash-partitioned on those columns, so any grouping
     that includes them runs without another shuffle of the events.
 
-    Columns: ukey, anon, bucket, user_id, event_date, event_time, event_name, gap_seconds,
-    new_session, new_day, user_session_number. Ties in time are ordered by
-    event name; events at one instant share a session number.
+    Columns: ukey, anon, bucket, user_id, event_date, event_time,
+    event_name, gap_seconds, new_session, new_day, user_session_number.
+    Ties in time are ordered by event name; events at one instant share a
+    session number.
 
     ``seed`` continues earlier history: per user_id, the whole-second time
     (``seed_sec``) of the event just before these events and its session
-    number (``seed_number``); other seed columns are ignored. Without a seed every
-    user starts fresh.
+    number (``seed_number``); other seed columns are ignored. Without a
+    seed every user starts fresh.
     """
     timeout = timeout_minutes * 60
     w_bucket = Window.partitionBy(*_KEYS).orderBy("event_time", "event_name")
