@@ -55,8 +55,9 @@ def test_filters_and_pruning_reach_the_scan(spark, small_dir):
     assert "ReadSchema: struct<user_id:bigint,event_date:date,event_name:string>" in plan
 
 
-def test_sessions_shuffle_the_log_once(spark, small_dir):
-    df = reports.sessions_frame(spark, small_dir)
+@pytest.mark.parametrize("name", ["sessions_frame", "sessions_by_platform"])
+def test_sessions_shuffle_the_log_once(spark, small_dir, name):
+    df = getattr(reports, name)(spark, small_dir)
     df.collect()
     plan = _plan(df)
     assert "ReusedExchange" in plan

@@ -98,7 +98,11 @@ def _keyed_flags(
     seed every user starts fresh.
     """
     timeout = timeout_minutes * 60
-    w_bucket = Window.partitionBy(*_KEYS).orderBy("event_time", "event_name")
+    # Extra columns break the remaining ties after time and name. No flag
+    # depends on the order of rows tied in time, but the per-bucket branch
+    # then reads the same columns as the event branch, so the log is
+    # shuffled once.
+    w_bucket = Window.partitionBy(*_KEYS).orderBy("event_time", "event_name", *extra)
     e = _events_in_scope(events, start, split_seconds, extra)
     e = e.select("*", F.lag("sec").over(w_bucket).alias("prev_sec"))
     within_new = F.col("prev_sec").isNotNull() & (F.col("sec") - F.col("prev_sec") >= timeout)
