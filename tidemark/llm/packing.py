@@ -211,8 +211,6 @@ def pack(
     return columns.mapInArrow(run, schema)
 
 
-def packed_pieces(documents: DataFrame, tokenizer: str | None = None) -> DataFrame:
-    """Place and checksum of every piece; the tokenizer defaults to the one in TOKENIZER_DIR."""
-    path = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    pieces = pack(documents, path)
-    return pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+def packed_pieces(documents: DataFrame, tokenizer: str) -> DataFrame:
+    """Place of every piece, with a checksum of its IDs."""
+    return pack(documents, tokenizer).withColumn("ids_crc32", F.crc32("ids")).drop("ids")

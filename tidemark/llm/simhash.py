@@ -20,7 +20,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.llm.common import map_batches, store, tokens
+from tidemark.llm.common import join_small, map_batches, store, tokens
 
 #: Hash seed of the shingles.
 SEED = 42
@@ -223,7 +223,8 @@ def keep_one(documents: DataFrame, key: str = "doc_id", text: str = "text", shin
     """
     found = near_duplicates(documents.where(F.col(key).isNotNull()), key, text, shingle, bits)
     copies = found.where(F.col(key) != F.col("component_id")).select(F.col(key).alias("_copy")).distinct()
-    return documents.join(copies, F.col(key) == F.col("_copy"), "left_anti")
+    copies = store(copies, "near-duplicates")
+    return join_small(documents, copies, F.col(key) == F.col("_copy")).where("_copy is null").drop("_copy")
 
 
 def group_report(documents: DataFrame) -> DataFrame:
