@@ -272,3 +272,11 @@ def test_volume_alerts_by_hand(spark):
                 "date")
     assert stats[d("2024-01-23")].moving_stddev_14day == pytest.approx(0.2673, abs=1e-4)
     assert stats[d("2024-01-25")].moving_stddev_14day == pytest.approx(8.2519, abs=1e-4)
+
+
+def test_retention_is_rounded_once(spark):
+    from tidemark.operators.revenue import _retention_pct
+
+    rows = spark.createDataFrame([(-9_900_001, 200_000_000), (-99, 200), (-250, 200), (5, 0)], "net long, arr long")
+    rows = rows.selectExpr("cast(net as decimal(38,0)) net", "cast(arr as decimal(38,0)) arr")
+    assert [r[0] for r in rows.select(_retention_pct("net", "arr")).collect()] == [95.0, 50.5, -25.0, None]

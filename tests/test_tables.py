@@ -113,24 +113,33 @@ def _stream_rows(spark):
     return out
 
 
-def test_streaming_sessions_merge_late_events_and_resume(spark, tmp_path):
+def test_streaming_sessions_equal_the_batch_job_after_every_batch(spark, tmp_path):
     batches = _stream_rows(spark)
     landing, out, ck = str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "ck")
-    _land(spark, landing, batches[:2], APP_EVENTS_SCHEMA)
-    # Compacting after every batch exercises the summary's compaction too.
-    q = sj.sessions(sj.arrivals(spark, landing, APP_EVENTS_SCHEMA, 1), out, ck, {"availableNow": True},
-                    compact_every=1)
-    q.awaitTermination()
-    _land(spark, os.path.join(landing, "late"), batches[2:], APP_EVENTS_SCHEMA)
-    q = sj.sessions(sj.arrivals(spark, landing, APP_EVENTS_SCHEMA, 1), out, ck, {"availableNow": True},
-                    compact_every=1)
-    q.awaitTermination()
-    got = sorted(tuple(r) for r in sj.read_sessions(spark, out).fillna(-1, ["user_id"]).collect())
-    everything = spark.createDataFrame([r for b in batches for r in b], APP_EVENTS_SCHEMA)
-    want = sorted(tuple(r) for r in engagement.sessions(everything, 30, "2022-01-01").fillna(-1, ["user_id"]).collect())
-    assert got == want
-    progress = sorted(r.batch_id for r in sj.read_progress(spark, out).collect())
-    assert progress == [0, 1, 2]
+
+    def run():
+        stream = sj.arrivals(spark, landing, APP_EVENTS_SCHEMA, 1)
+        sj.sessions(stream, out, ck, {"availableNow": True}, compact_every=1).awaitTermination()
+        return sorted(tuple(r) for r in sj.read_sessions(spark, out).fillna(-1, ["user_id"]).collect())
+
+    for n in range(len(batches)):
+        _land(spark, os.path.join(landing, str(n)), batches[n : n + 1], APP_EVENTS_SCHEMA)
+        got = run()
+        so_far = spark.createDataFrame([r for b in batches[: n + 1] for r in b], APP_EVENTS_SCHEMA)
+        want = engagement.sessions(so_far, 30, "2022-01-01").fillna(-1, ["user_id"]).collect()
+        assert got == sorted(tuple(r) for r in want), n
+    assert sorted(r.batch_id for r in sj.read_progress(spark, out).collect()) == [0, 1, 2]
+    # a stop between the last write and the commit makes Spark run the batch again
+    for name in ("2", ".2.crc"):
+        os.remove(os.path.join(ck, "commits", name))
+    assert run() == got
+
+
+def test_streaming_volume_alerts_before_the_first_counted_event(spark, tmp_path):
+    landing = str(tmp_path / "in")
+    _land(spark, landing, [[events(spark, [(1, "2021-06-01 10:00:00", "click", 1)]).collect()[0]]], APP_EVENTS_SCHEMA)
+    stream = sj.arrivals(spark, landing, APP_EVENTS_SCHEMA, 1)
+    sj.volume_alerts(stream, str(tmp_path / "out"), str(tmp_path / "ck"), {"availableNow": True}).awaitTermination()
 
 
 def test_streaming_counts_and_ingest(spark, tmp_path):
@@ -170,7 +179,7 @@ def test_changelog_compaction_keeps_the_view(spark, tmp_path):
     append_changes(spark.createDataFrame([(1, "a"), (2, "b")], "k int, v string"), root, 0)
     append_changes(spark.createDataFrame([(1, "c")], "k int, v string"), root, 1)
     append_changes(spark.createDataFrame([(2, "b")], "k int, v string"), root, 1, deleted=True)
-    compact(spark, root, ["k"], 1)
+    compact(spark, root, ["k"], 2)
     append_changes(spark.createDataFrame([(3, "d")], "k int, v string"), root, 2)
     view = sorted(tuple(r) for r in current(spark, root, ["k"]).collect())
     assert view == [(1, "c"), (3, "d")]

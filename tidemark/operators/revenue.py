@@ -115,8 +115,10 @@ def arr_movements(revenue: DataFrame, history: DataFrame, activities: DataFrame,
 
 def _retention_pct(net: str, starting: str) -> F.Column:
     s = F.col(starting)
-    value = F.round(F.lit(100) * (F.col(net) + s) / s, 1)
-    return F.when(s.isNotNull() & (s != 0), value.cast("double"))
+    # whole tenths of a percent by integer division, half away from zero: a decimal quotient would round twice
+    part, whole = 1000 * (F.col(net) + s), F.abs(s)
+    tenths = F.call_function("div", 2 * F.abs(part) + whole, 2 * whole) * F.signum(part * F.signum(s))
+    return F.when(s.isNotNull() & (s != 0), tenths.cast("double") / 10)
 
 
 def net_revenue_retention(revenue: DataFrame, history: DataFrame, activities: DataFrame, start, as_of) -> DataFrame:
@@ -325,15 +327,3 @@ def arr_cohort_retention(
         F.when(F.col("starting_arr") != 0, (F.lit(100.0) * F.col("arr").cast("double")
                                             / F.col("starting_arr").cast("double"))).alias("net_retention"),
     )
-    start = per.where(F.col("month") == F.col("cohort_month")).select("cohort_month", F.col("arr").alias("starting_arr"))
-    out = per.join(start, "cohort_month", "inner")
-    return out.select(
-        "cohort_month",
-        "month",
-        F.months_between("month", "cohort_month").cast("bigint").alias("months_since_start"),
-        F.col("subscribers").cast("bigint"),
-        F.col("starting_arr").cast("decimal(28,2)"),
-        F.col("arr").cast("decimal(28,2)"),
-        F.when(F.col("starting_arr") != 0, (F.lit(100.0) * F.col("arr").cast("double")
-                                            / F.col("starting_arr").cast("double"))).alias("net_retention"),
-    )

@@ -49,18 +49,6 @@ def calendar(
     )
 
 
-def spine_between(bounds: DataFrame, lo: str, hi: str, grain: str, name: str) -> DataFrame:
-    """Explode a one-row frame of period bounds into one row per period.
-
-    ``bounds`` carries the first and last period in columns ``lo`` and
-    ``hi`` (already aligned); a NULL or inverted pair yields no rows.
-    """
-    step = F.expr(_STEP[grain])
-    return bounds.where(F.col(lo) <= F.col(hi)).select(
-        F.explode(F.sequence(F.col(lo), F.col(hi), step)).alias(name)
-    )
-
-
 def fill_calendar(
     series: DataFrame,
     time_col: str,
@@ -124,15 +112,3 @@ def growth_by_calendar(
     return series.join(prior, time_col, "left").withColumn(
         growth_name, growth_percent(value_col, prior_name)
     )
-
-
-def running_total(
-    series: DataFrame, time_col: str, value_col: str, name: str, partition_by: Iterable[str] = ()
-) -> DataFrame:
-    """Cumulative sum of ``value_col`` in time order (per partition key)."""
-    w = (
-        Window.partitionBy(*partition_by)
-        .orderBy(time_col)
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    return series.withColumn(name, F.sum(value_col).over(w))

@@ -7,8 +7,6 @@ and Catalyst still prunes columns and pushes filters into the scan.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -64,17 +62,6 @@ ARR_HISTORY_SCHEMA = T.StructType(
     ]
 )
 
-SESSIONS_SCHEMA = T.StructType(
-    [
-        T.StructField("date", T.DateType()),
-        T.StructField("user_id", T.LongType()),
-        T.StructField("user_session_number", T.LongType()),
-        T.StructField("session_start_at", T.TimestampNTZType()),
-        T.StructField("session_end_at", T.TimestampNTZType()),
-        T.StructField("session_length", T.DecimalType(18, 2)),
-    ]
-)
-
 SCHEMAS: dict[str, T.StructType] = {
     "app_events": APP_EVENTS_SCHEMA,
     "app_users": APP_USERS_SCHEMA,
@@ -84,21 +71,21 @@ SCHEMAS: dict[str, T.StructType] = {
 }
 
 
-def table_path(base: str, name: str) -> str:
-    """Location of table ``name`` under ``base``.
+def table_path(spark: SparkSession, base: str, name: str) -> str:
+    """Location of table ``name`` under ``base``, in any store that Spark reads.
 
-    A table is either a single ``name.parquet`` file or a directory of that
-    name (possibly partitioned); both are read the same way.
+    A table is either ``name.parquet`` (a file or a folder) or a folder ``name``,
+    possibly partitioned; both are read the same way.
     """
-    single = os.path.join(base, f"{name}.parquet")
-    if "://" in base or os.path.exists(single):
-        return single
-    return os.path.join(base, name)
+    single = f"{base.rstrip('/')}/{name}.parquet"
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(single)
+    found = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path)
+    return single if found else single.removesuffix(".parquet")
 
 
 def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     """Read one of the known tables with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(base, name))
+    return spark.read.schema(SCHEMAS[name]).parquet(table_path(spark, base, name))
 
 
 def app_events(spark: SparkSession, base: str) -> DataFrame:

@@ -20,6 +20,7 @@ import datetime as dt
 import os
 from collections.abc import Iterable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -55,16 +56,18 @@ def _run(df: DataFrame, sink, checkpoint: str, trigger: Trigger, mode: str = "ap
 def _maybe_compact(
     spark: SparkSession, root: str, keys: list[str], batch_id: int, every: int, partition_by: Iterable[str] = ()
 ) -> None:
-    """Compact a changelog after every ``every``-th micro-batch (never when ``every`` is 0)."""
-    if every and batch_id % every == every - 1:
+    """Compact a changelog before every ``every``-th micro-batch (never when ``every`` is 0)."""
+    if every and batch_id and batch_id % every == 0:
         compact(spark, root, keys, batch_id, partition_by)
 
 
 def _read_or_none(spark: SparkSession, path: str, where=None) -> DataFrame | None:
-    df = read_changes(spark, path)
-    if df is not None and where is not None:
-        df = df.where(where)
-    return df
+    """A plain table of appended files; None before the first one."""
+    try:
+        df = spark.read.parquet(path)
+    except AnalysisException:
+        return None
+    return df if where is None else df.where(where)
 
 
 # --- ingest ------------------------------------------------------------------
@@ -98,8 +101,8 @@ def event_ingest(
         if stored is not None:
             new = valid.join(stored.select("event_date", "event_id"), ["event_date", "event_id"], "left_anti")
         new.select(*loaders.EVENT_COLUMNS).write.mode("append").partitionBy("event_date").parquet(events_dir)
-        seen = _read_or_none(spark, quarantine_dir, F.col("batch_id") == batch_id)
-        if seen is None or seen.limit(1).count() == 0:
+        seen = read_changes(spark, quarantine_dir)
+        if seen is None or seen.where(F.col("batch_id") == batch_id).isEmpty():
             append_changes(invalid, quarantine_dir, batch_id)
 
     return _run(stream, sink, checkpoint, trigger)
@@ -182,8 +185,8 @@ def active_users(
     root = os.path.join(out_dir, table)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        append_changes(batch, root, batch_id)
         _maybe_compact(batch.sparkSession, root, [period], batch_id, compact_every)
+        append_changes(batch, root, batch_id)
 
     return _run(counts, sink, checkpoint, trigger, "update")
 
@@ -234,8 +237,8 @@ def rolling_active_users(
             (F.col("event_date") >= F.lit(window_lo)) & (F.col("event_date") <= F.lit(hi))
         )
         fresh = activity.rolling_distinct_users(stored, days, lo, hi)
-        append_changes(fresh, table_root, batch_id)
         _maybe_compact(spark, table_root, ["date"], batch_id, compact_every)
+        append_changes(fresh, table_root, batch_id)
 
     return _run(pairs, sink, checkpoint, trigger)
 
@@ -274,9 +277,11 @@ def volume_alerts(
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        append_changes(batch, daily_root, batch_id)
         _maybe_compact(spark, daily_root, ["date"], batch_id, compact_every)
+        append_changes(batch, daily_root, batch_id)
         daily = current(spark, daily_root, ["date"])
+        if daily is None:  # no event on or after the start yet
+            return
         stats = outliers.moving_stats(outliers.rolling_volume(daily, rows), days)
         flags = outliers.flag_outliers(outliers.outlier_thresholds(stats, sigma, iqr_k))
         commit_snapshot(outliers.volume_alerts_from_flags(flags), alerts_root, (), {"batch_id": batch_id})
@@ -340,6 +345,8 @@ def sessions(
         stats.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("append").parquet(progress)
 
     def _merge_sessions(spark: SparkSession, batch: DataFrame, batch_id: int, dates: list) -> None:
+        _maybe_compact(spark, summary_root, ["user_id"], batch_id, compact_every)
+        _maybe_compact(spark, table, _SESSION_KEYS, batch_id, compact_every, ["month"])
         months = sorted({d.replace(day=1) for d in dates})
         stored = _read_or_none(spark, store, F.col("event_month").isin(months) & F.col("event_date").isin(dates))
         new = batch.dropDuplicates(["event_date", "event_id"])
@@ -369,7 +376,7 @@ def sessions(
             ["month"],
         )
         # Later steps read this batch's rows back instead of recomputing them.
-        fresh = spark.read.parquet(table).where((F.col("batch_id") == batch_id) & ~F.col("_deleted"))
+        fresh = read_changes(spark, table).where((F.col("batch_id") == batch_id) & ~F.col("_deleted"))
         fresh = fresh.select(*_SESSION_KEYS, "session_start_at", "session_end_at", "session_length").distinct()
         last = fresh.groupBy("user_id").agg(F.max(F.struct("date", "user_session_number", "session_end_at")).alias("b"))
         append_changes(
@@ -382,9 +389,6 @@ def sessions(
             summary_root,
             batch_id,
         )
-        _maybe_compact(spark, summary_root, ["user_id"], batch_id, compact_every)
-        _maybe_compact(spark, table, _SESSION_KEYS, batch_id, compact_every, ["month"])
-
         recent_rows = (F.col("month") >= F.lit(min_cut.replace(day=1))) & (F.col("date") >= F.lit(min_cut))
         old = current(spark, table, _SESSION_KEYS, recent_rows, before_batch=batch_id)
         if old is not None:
@@ -452,7 +456,7 @@ def _with_cut(df: DataFrame, cuts: DataFrame) -> DataFrame:
 
 def read_progress(spark: SparkSession, out_dir: str) -> DataFrame | None:
     """Per merged batch of the sessions job: its id, last arrival time and row count."""
-    return read_changes(spark, os.path.join(out_dir, "progress"))
+    return _read_or_none(spark, os.path.join(out_dir, "progress"))
 
 
 def read_sessions(spark: SparkSession, out_dir: str) -> DataFrame | None:
