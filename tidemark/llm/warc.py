@@ -150,6 +150,11 @@ def _batch(rows: list[tuple], kinds: list[str], schema: str) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], names=names)
 
 
+def _spread(rows: DataFrame) -> DataFrame:
+    """Deal rows out by archive into a fixed number of partitions."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), "archive")
+
+
 def repeated_payloads(records: DataFrame) -> DataFrame:
     """Records whose payload a record with a larger page_id holds too, with that page_id.
 
@@ -178,6 +183,8 @@ def normalise(records: DataFrame, folder: str) -> DataFrame:
     revisits = repeated_payloads(records)
     archives = records.select("archive").distinct().withColumn("record", F.lit(None).cast("long"))
     work = archives.withColumn("refers_to", F.lit(None).cast("long")).unionByName(revisits)
+    # the rows are few but stand for whole archives, so their partitions mustn't be merged by size
+    work = _spread(work)
 
     def run(table: pa.Table) -> pa.Table:
         name = table.column("archive")[0].as_py()
@@ -245,7 +252,7 @@ def read_records(index: DataFrame, folder: str) -> DataFrame:
             kinds = ["int64", "string", "binary", "int64", "string", "string", "int64"]
             yield _batch(rows, kinds, schema)
 
-    return index.select("archive", "offset", "length").mapInArrow(run, schema)
+    return _spread(index.select("archive", "offset", "length")).mapInArrow(run, schema)
 
 
 def archive_pages(
