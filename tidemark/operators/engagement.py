@@ -243,14 +243,13 @@ def sessions(events: DataFrame, timeout_minutes: int = 30, start=None, split_sec
     return sessions_from_flags(session_flags(events, timeout_minutes, start, split_seconds))
 
 
-def sessions_by_first_platform(
+def sessions_with_platform(
     events: DataFrame, timeout_minutes: int = 30, start=None, split_seconds: int = 3600
 ) -> DataFrame:
-    """Session rows and mean session length per day and platform.
+    """Session rows (date, user, session number) with their length and platform.
 
-    Each session row (date, user, session number) counts under the platform
-    of its first event, the earliest by time and then event name; a NULL
-    platform is its own group. Lengths are those of the sessions table.
+    The platform is that of the row's first event: the earliest by time,
+    then event name, then platform, a known platform before NULL.
     """
     flags = session_flags(events, timeout_minutes, start, split_seconds, extra=("platform",))
     # A hash aggregate first reduces the events to one row per session row,
@@ -260,19 +259,48 @@ def sessions_by_first_platform(
     parts = flags.groupBy(*keys, "event_name", "platform").agg(
         F.min("event_time").alias("first_at"), F.max("event_time").alias("last_at")
     )
+    first = F.struct("first_at", "event_name", F.col("platform").isNull().alias("unknown"), "platform")
     rows = parts.groupBy("date", "user_id", "user_session_number").agg(
         F.min("first_at").alias("session_start_at"),
         F.max("last_at").alias("session_end_at"),
-        F.min(F.struct("first_at", "event_name", "platform")).alias("first"),
-    ).withColumn(
-        "session_length", minutes_2dp(epoch_seconds("session_end_at") - epoch_seconds("session_start_at"))
+        F.min(first).alias("first"),
+    )
+    seconds = epoch_seconds("session_end_at") - epoch_seconds("session_start_at")
+    return rows.select(
+        "date",
+        "user_id",
+        "user_session_number",
+        F.col("first.platform").alias("platform"),
+        minutes_2dp(seconds).alias("session_length"),
     )
-    return rows.groupBy("date", F.col("first.platform").alias("platform")).agg(
+
+
+def sessions_by_first_platform(
+    events: DataFrame, timeout_minutes: int = 30, start=None, split_seconds: int = 3600
+) -> DataFrame:
+    """Session rows and mean session length per day and platform.
+
+    A NULL platform is its own group. Lengths are those of the sessions table.
+    """
+    rows = sessions_with_platform(events, timeout_minutes, start, split_seconds)
+    return rows.groupBy("date", "platform").agg(
         F.count("*").alias("sessions"),
         mean("session_length").alias("avg_time_per_session"),
     )
 
 
+def time_spent_per_dau_by_platform(
+    events: DataFrame, timeout_minutes: int = 30, start=None, split_seconds: int = 3600
+) -> DataFrame:
+    """Mean minutes per active user per day and platform, users with 0 minutes included.
+
+    A user with sessions on two platforms counts in both.
+    """
+    rows = sessions_with_platform(events, timeout_minutes, start, split_seconds)
+    per_user = rows.groupBy("date", "platform", "user_id").agg(F.sum("session_length").alias("minutes"))
+    return per_user.groupBy("date", "platform").agg(mean("minutes").alias("time_spent_per_dau"))
+
+
 def user_day_engagement(sessions_df: DataFrame) -> DataFrame:
     """Per (date, user): minutes spent and number of session rows."""
     return sessions_df.groupBy("date", "user_id").agg(

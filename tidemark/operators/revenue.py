@@ -327,3 +327,64 @@ def arr_cohort_retention(
         F.when(F.col("starting_arr") != 0, (F.lit(100.0) * F.col("arr").cast("double")
                                             / F.col("starting_arr").cast("double"))).alias("net_retention"),
     )
+
+
+def net_revenue_retention_by_plan(
+    history: DataFrame, ledger: DataFrame, plans: DataFrame, start, as_of
+) -> DataFrame:
+    """Monthly net revenue retention within each subscriber's current plan.
+
+    ``plans`` has one row (subscriber_id, plan) per subscriber; those without
+    one fall under the NULL plan. The company's ARR snapshot can't be split,
+    so the ARR before and at the end of a month is the running sum of the
+    plan's ledger movements. New and reactivated business moves the ARR but
+    isn't retention. Every plan has a row for each month.
+    """
+    lo, hi = _align(as_date(start), "month"), _align(as_date(as_of) - dt.timedelta(days=1), "month")
+    zero = F.lit(0).cast("decimal(28,2)")
+    amount = F.col("activity_arr_movement")
+    # One row per subscriber and month before the plans are joined.
+    moved = (
+        _typed_ledger(ledger)
+        .groupBy("subscriber_id", month_start("activity_date").alias("month"))
+        .agg(F.sum(amount).alias("total"), F.sum(F.when(F.col("activity_type") == "churn", amount)).alias("churn"))
+    )
+    net = F.col("net_expansion_contraction_arr")
+    netted = subscriber_net_movement(history).select(
+        "subscriber_id",
+        F.col("activity_month").alias("month"),
+        F.when(net > 0, net).alias("expansion"),
+        F.when(net <= 0, net).alias("contraction"),
+    )
+    flows = ["total", "expansion", "contraction", "churn"]
+    monthly = (
+        moved.unionByName(netted, allowMissingColumns=True)
+        .join(plans.select("subscriber_id", "plan"), "subscriber_id", "left")
+        .groupBy("plan", "month")
+        .agg(*[F.sum(c).alias(c) for c in flows])
+    )
+    months = monthly.select("plan").distinct().select(
+        "plan", F.explode(F.sequence(F.lit(lo), F.lit(hi), F.expr("INTERVAL 1 MONTH"))).alias("month")
+    )
+    filled = (
+        monthly.unionByName(months, allowMissingColumns=True)
+        .groupBy("plan", "month")
+        .agg(*[F.coalesce(F.sum(c), zero).alias(c) for c in flows])
+    )
+    running = Window.partitionBy("plan").orderBy("month").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ending = F.sum("total").over(running)
+
+    def whole(c: F.Column) -> F.Column:
+        return F.round(c, 0).cast("decimal(38,0)")
+
+    out = filled.select(
+        "month",
+        "plan",
+        whole(ending - F.col("total")).alias("starting_arr"),
+        whole(ending).alias("ending_arr"),
+        whole(F.col("expansion")).alias("expansion_arr"),
+        whole(F.col("contraction")).alias("contraction_arr"),
+        whole(F.col("churn")).alias("churn_arr"),
+        whole(F.col("expansion") + F.col("contraction") + F.col("churn")).alias("net_churn_arr"),
+    ).where(F.col("month").between(F.lit(lo), F.lit(hi)))
+    return out.withColumn("net_revenue_retention", _retention_pct("net_churn_arr", "starting_arr"))

@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.operators import activity, approx, engagement, growth, outliers, profiles, retention, revenue
+from tidemark.operators import activity, approx, engagement, funnel, growth, outliers, profiles, retention, revenue
 from tidemark.operators.series import calendar, fill_calendar, growth_by_calendar, growth_by_lag
 from tidemark.sources import tables
 
@@ -175,6 +175,12 @@ def monthly_cohort_retention(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
+def activation_events(spark: SparkSession, base: str) -> DataFrame:
+    # The last cohort whose first 30 days end by END.
+    last = dt.date.fromisoformat(END) - dt.timedelta(days=29)
+    return retention.activation_events(_events(spark, base), _users(spark, base), START, last)
+
+
 # --- engagement ------------------------------------------------------------
 
 
@@ -216,6 +222,14 @@ def sessions_by_platform(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
+def time_spent_per_dau_by_platform(spark: SparkSession, base: str) -> DataFrame:
+    return engagement.time_spent_per_dau_by_platform(_events(spark, base), 30, START)
+
+
+def purchase_funnel(spark: SparkSession, base: str) -> DataFrame:
+    return funnel.purchase_funnel(_events(spark, base), 30, START)
+
+
 def engagement_daily_summary(spark: SparkSession, base: str) -> DataFrame:
     return engagement.engagement_daily_summary(sessions_frame(spark, base))
 
@@ -259,6 +273,13 @@ def net_revenue_retention(spark: SparkSession, base: str) -> DataFrame:
     return revenue.net_revenue_retention(*_revenue_inputs(spark, base), START, AS_OF)
 
 
+def net_revenue_retention_by_plan(spark: SparkSession, base: str) -> DataFrame:
+    plans = _users(spark, base).select(F.col("user_id").alias("subscriber_id"), "plan")
+    return revenue.net_revenue_retention_by_plan(
+        tables.arr_history(spark, base), tables.arr_ledger(spark, base), plans, START, AS_OF
+    )
+
+
 def gross_revenue_retention(spark: SparkSession, base: str) -> DataFrame:
     return revenue.gross_revenue_retention(*_revenue_inputs(spark, base), START, AS_OF)
 
@@ -323,6 +344,10 @@ def volume_alerts_by_event_name(spark: SparkSession, base: str) -> DataFrame:
     return outliers.volume_alerts(_events(spark, base), START, 7, 14, 2.0, 1.0, by=["event_name"])
 
 
+def volume_alert_drivers(spark: SparkSession, base: str) -> DataFrame:
+    return outliers.volume_alert_drivers(_events(spark, base), START, 7, 14, 2.0, 1.0)
+
+
 # --- profiles --------------------------------------------------------------
 
 
