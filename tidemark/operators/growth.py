@@ -199,16 +199,14 @@ def rolling_new_users(users: DataFrame, days: int = 30, start=None) -> DataFrame
 def new_user_share(events: DataFrame, users: DataFrame, days: int = 30, start=None, targets=None) -> DataFrame:
     """Rolling new users over rolling active users, on each active date.
 
-    Active dates enter the sign-up series as zero rows before its window,
-    so dates without a sign-up still get their rolling count.
+    The two daily series meet in one calendar-sized table, whose window sums
+    the sign-ups; dates without activity feed the sums and are then dropped.
     """
     rolling = rolling_active_users(events, days, start, None, targets)
-    daily = signups_per_day(users).unionByName(
-        rolling.select("date", F.lit(0).cast("bigint").alias("signups"))
-    ).groupBy("date").agg(F.sum("signups").alias("signups"))
-    new = rolling_signups(daily, days, "rolling_new_users_30_days").select("date", "rolling_new_users_30_days")
+    both = rolling.join(signups_per_day(users), "date", "full")
     return (
-        rolling.join(new, "date", "left")
+        rolling_signups(both, days, "rolling_new_users_30_days")
+        .where(F.col("rolling_mau_30_days").isNotNull())
         .select(
             "date",
             F.coalesce("rolling_new_users_30_days", F.lit(0)).cast("bigint").alias("rolling_new_users_30_days"),

@@ -8,13 +8,18 @@ storage.
 
 from __future__ import annotations
 
+import datetime as dt
 import os
+from dataclasses import replace
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.operators import engagement
+from tidemark.functions import as_date
+from tidemark.operators import churn
 from tidemark.plans import reports
+from tidemark.plans.periods import ACTIVITY_COLUMNS, Inputs, every_report
 from tidemark.session import work_dir
 from tidemark.sources import loaders, tables
 from tidemark.sources.store import commit_snapshot, read_snapshot
@@ -62,59 +67,90 @@ def sessionize_events(spark: SparkSession, base: str, out_dir: str | None = None
     )
 
 
-# Reports written by the nightly refresh, each saved under its own name.
-NIGHTLY_REPORTS = [
+def churn_risk_scores(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
+    """Fit and save the churn model on the time before mid-2024 and score the weeks since.
+
+    A later run can score new weeks with ``churn.score`` and the saved model.
+    """
+    model = os.path.join(_out(spark, out_dir, "churn_risk_scores"), "churn_model")
+    events, users = tables.app_events(spark, base), tables.app_users(spark, base)
+    churn.fit(events, users, "2024-07-01", model)
+    return churn.score(events, users, model, "2024-07-01", "2024-12-23")
+
+
+# Headline metrics of a period: the first column of each is its period, the last its value.
+HEADLINE_METRICS = [
     "daily_active_users",
     "weekly_active_users",
-    "monthly_active_users_frame",
-    "dau_by_platform",
+    "monthly_active_users",
     "rolling_active_users",
     "stickiness",
-    "yoy_mau_growth_by_calendar",
-    "quick_ratio",
-    "growth_accounting_weekly",
-    "new_user_share",
     "day1_retention",
-    "day7_retention",
-    "weekly_cohort_retention",
-    "monthly_cohort_retention",
-    "sessions_frame",
-    "net_revenue_retention",
-    "gross_revenue_retention",
-    "arr_waterfall",
+    "quick_ratio",
+    "time_spent_per_dau",
     "volume_alerts",
-    "late_arrival_profile",
-    "event_name_profile",
-    "kpi_daily_dashboard",
+    "net_revenue_retention",
 ]
 
 
-def nightly_metrics_refresh(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
-    """Run every standard report over the inputs and save each as a table.
+def metrics_for_period(
+    spark: SparkSession,
+    base: str,
+    start: str | dt.date = "2024-01-01",
+    end: str | dt.date | None = "2024-06-30",
+    targets: tuple[str, ...] = ("add_to_cart", "purchase"),
+    out_dir: str | None = None,
+) -> DataFrame:
+    """Headline metrics from ``start`` to ``end``, with ``targets`` as the events that make a user active.
 
-    The refresh covers data through the latest event date present. Each
-    report is written as a new snapshot of its table, so readers keep
-    seeing the previous night's tables until the new ones are committed.
-    Returns one row per table: its name, the data date, the committed
-    version, the row count and the location.
+    Without ``end`` the period is the single day ``start``. Saved as the table
+    metrics_for_period, one row per metric and date; unknown values are left out.
+    """
+    start = as_date(start)
+    end = as_date(end) or start
+    found = every_report(Inputs.read(spark, base, start), start, end, targets)
+    parts = []
+    for name in HEADLINE_METRICS:
+        df = found[name]()
+        period, value = F.col(df.columns[0]), F.col(df.columns[-1]).cast("double")
+        parts.append(df.select(F.lit(name).alias("metric"), period.alias("period"), value.alias("value")))
+    rows = reduce(DataFrame.unionByName, parts).where((F.col("period") <= F.lit(end)) & F.col("value").isNotNull())
+    root = os.path.join(_out(spark, out_dir, "metrics_for_period"), "metrics_for_period")
+    commit_snapshot(rows, root, (), {"start": start, "end": end, "targets": list(targets)})
+    return read_snapshot(spark, root)
+
+
+def nightly_metrics_refresh(
+    spark: SparkSession, base: str, day: str | dt.date | None = None, out_dir: str | None = None
+) -> DataFrame:
+    """Run every report on the data through ``day`` and save each as a table.
+
+    Without ``day`` the refresh covers the latest event date. The event log is
+    first reduced to three tables that most reports start from: who did what on
+    each day, the events per day, and the sessions. Each table is written as a
+    new snapshot, so readers keep the previous night's until it is committed.
+    Returns one row per table: its name, the day, the committed version, the
+    row count and the location.
     """
     out = _out(spark, out_dir, "nightly_metrics_refresh")
-    latest = tables.app_events(spark, base).agg(F.max("event_date").alias("d")).first()["d"]
+    day = as_date(day) or tables.app_events(spark, base).agg(F.max("event_date")).first()[0]
     written = []
 
-    def save(table: str, df: DataFrame, partition=()) -> None:
-        entry = commit_snapshot(df, os.path.join(out, table), partition, {"job": "nightly", "through": latest})
-        rows = spark.read.parquet(entry["path"]).count()
-        written.append((table, latest, entry["version"], rows, entry["path"]))
-
-    for name in NIGHTLY_REPORTS:
-        table = name.removesuffix("_frame")
-        save(table, getattr(reports, name)(spark, base), ["date"] if table == "sessions" else [])
-    # The engagement reports read the sessions table just written, so the
-    # sessions are built once and the reports start from stored rows.
-    stored_sessions = read_snapshot(spark, os.path.join(out, "sessions"))
-    save("engagement_daily_summary", engagement.engagement_daily_summary(stored_sessions))
-    save("session_length_quantiles", engagement.session_length_quantiles(stored_sessions))
+    def save(table: str, df: DataFrame, partition=()) -> DataFrame:
+        entry = commit_snapshot(df, os.path.join(out, table), partition, {"job": "nightly", "through": day})
+        saved = spark.read.schema(df.schema).parquet(entry["path"])
+        written.append((table, day, entry["version"], saved.count(), entry["path"]))
+        return saved
+
+    raw = Inputs.read(spark, base, reports.START, day)
+    shared = replace(
+        raw,
+        activity=save("user_activity", raw.activity.select(*ACTIVITY_COLUMNS).distinct()),
+        volume=save("daily_event_volume", raw.volume),
+        sessions=save("sessions", raw.sessions),
+    )
+    for name, report in every_report(shared, reports.START, day, reports.TARGETS).items():
+        save(name, report())
     return spark.createDataFrame(
         written, "table string, through_date date, version bigint, rows bigint, path string"
     )

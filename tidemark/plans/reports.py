@@ -14,8 +14,19 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.operators import activity, approx, engagement, funnel, growth, outliers, profiles, retention, revenue
-from tidemark.operators.series import calendar, fill_calendar, growth_by_calendar, growth_by_lag
+from tidemark.operators import (
+    activity,
+    approx,
+    dashboard,
+    engagement,
+    funnel,
+    growth,
+    outliers,
+    profiles,
+    retention,
+    revenue,
+)
+from tidemark.operators.series import fill_calendar, growth_by_calendar, growth_by_lag
 from tidemark.sources import tables
 
 # Standard report parameters.
@@ -380,42 +391,6 @@ def approx_monthly_active_users_by_country(spark: SparkSession, base: str) -> Da
 
 
 def kpi_daily_dashboard(spark: SparkSession, base: str) -> DataFrame:
-    """One row per calendar day with DAU, rolling MAU, stickiness, sign-ups, volume and alerts.
-
-    The event log is reduced twice, once to distinct target user-days (whose
-    coverage intervals give both DAU and rolling MAU) and once to distinct events per day
-    (which feed both the volume column and the alerts); everything after
-    that joins calendar-sized tables.
-    """
-    events, users = _events(spark, base), _users(spark, base)
-    lookback = dt.date.fromisoformat(START) - dt.timedelta(days=29)
-    user_days = activity.target_activity(events, TARGETS, lookback, END)
-    # Every calendar day from START to END, with DAU (intervals starting
-    # that day) and rolling MAU from one pass over the user-days.
-    dau = activity.rolling_distinct_users(user_days, 30, START, END, dense=True, daily_name="dau")
-    daily_signups = growth.signups_per_day(users).unionByName(
-        calendar(spark, START, END).select("date", F.lit(0).cast("bigint").alias("signups"))
-    ).groupBy("date").agg(F.sum("signups").alias("signups"))
-    new = growth.rolling_signups(daily_signups, 30, "rolling_new_users_30_days").select(
-        "date", "rolling_new_users_30_days"
-    )
+    events = _events(spark, base)
     volume = outliers.daily_event_volume(events, START)
-    stats = outliers.moving_stats(outliers.rolling_volume(volume, 7), 14)
-    flags = outliers.flag_outliers(outliers.outlier_thresholds(stats, 2.0, 1.0))
-    alerts = outliers.volume_alerts_from_flags(flags).select("date", F.lit(True).alias("is_alert"))
-    out = (
-        dau.join(new, "date", "left")
-        .join(volume, "date", "left")
-        .join(alerts, "date", "left")
-    )
-    return out.select(
-        "date",
-        F.col("dau").cast("bigint"),
-        F.coalesce("rolling_mau_30_days", F.lit(0)).cast("bigint").alias("rolling_mau_30_days"),
-        (F.when(F.col("rolling_mau_30_days") != 0, F.col("dau") / F.col("rolling_mau_30_days"))).alias(
-            "dau_over_mau"
-        ),
-        F.coalesce("rolling_new_users_30_days", F.lit(0)).cast("bigint").alias("rolling_new_users_30_days"),
-        F.coalesce("daily_events", F.lit(0)).cast("bigint").alias("daily_events"),
-        F.coalesce("is_alert", F.lit(False)).alias("is_alert"),
-    )
+    return dashboard.kpi_daily_dashboard(events, volume, _users(spark, base), START, END, TARGETS)
