@@ -72,3 +72,9 @@ def test_gap_rows_deduplicate_on_the_flags_partitioning(spark, small_dir, name):
     # Events and bucket summaries shuffle on the user key; the distinct
     # reuses that partitioning instead of shuffling every output column.
     assert shuffles and all("hashpartitioning(ukey#" in line for line in shuffles), shuffles
+
+
+@pytest.mark.parametrize("name, scans", [("kpi_daily_dashboard", 2), ("new_user_share", 1)])
+def test_event_log_is_read_as_often_as_needed(spark, small_dir, name, scans):
+    plan = getattr(reports, name)(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+    assert len([line for line in plan.splitlines() if "FileScan" in line and "app_events" in line]) == scans

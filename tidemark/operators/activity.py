@@ -116,9 +116,10 @@ def rolling_distinct_users(
         "event_date",
         F.least(horizon, F.coalesce(F.lead("event_date").over(per_user), horizon)).alias("stop"),
     )
-    deltas = stops.select(
-        *by, F.col("event_date").alias("date"), F.lit(1).alias("delta"), F.lit(1).alias("active")
-    ).unionByName(stops.select(*by, F.col("stop").alias("date"), F.lit(-1).alias("delta"), F.lit(0).alias("active")))
+    # Both ends of an interval come from its one row, so the log is read once.
+    begin = F.struct(F.col("event_date").alias("date"), F.lit(1).alias("delta"), F.lit(1).alias("active"))
+    finish = F.struct(F.col("stop").alias("date"), F.lit(-1).alias("delta"), F.lit(0).alias("active"))
+    deltas = stops.select(*by, F.explode(F.array(begin, finish)).alias("end")).select(*by, "end.*")
     if dense:
         if start is None or end is None:
             raise ValueError("dense output needs both start and end")
