@@ -100,6 +100,31 @@ def test_later_passages_go(docs):
     assert all(kept[d] == (before[d], 0) for d in before if d not in (6, 9))
 
 
+def test_passages_go_whatever_excerpts_came_before(spark):
+    """Invented lines; against all runs of all earlier lines."""
+    pick = random.Random(6)
+    passage = [f"p{i} a b c d e" for i in range(10)]
+    texts = [["intro", *passage[i : i + 8], f"end {i}"] for i in range(3)] + [["x", *passage, "y"], ["z", *passage]]
+    sizes = {c: " ".join([c] * n) for c, n in zip("abcdef", (1, 7, 20, 30, 49, 60))}
+    texts += [[pick.choice([*sizes.values(), ""]) for _ in range(pick.randrange(12))] for _ in range(60)]
+    table = spark.createDataFrame([(i, "\n".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    got = rows_of(lines.delete_repeated_lines(table), "text", "lines_deleted")
+    assert got[3] == ("x\n" + "\n".join(passage) + "\ny", 0) and got[4] == ("z", 10)
+    full = [[(i, t) for i, t in enumerate(text) if t] for text in texts]
+    for doc, text in enumerate(texts):
+        gone = set()
+        for other in range(doc + 1):
+            for a in range(len(full[doc])):
+                for b in range(a if other == doc else len(full[other])):
+                    n = words = 0
+                    while max(a + n - len(full[doc]), b + n - len(full[other])) < 0 and full[doc][a + n][1] == full[other][b + n][1]:
+                        words += len(full[doc][a + n][1].split())
+                        n += 1
+                    if words >= 50:
+                        gone |= set(range(full[doc][a][0], full[doc][a + n - 1][0] + 1))
+        assert got[doc] == ("\n".join(t for i, t in enumerate(text) if i not in gone), len(gone)), doc
+
+
 def test_paragraph_sketches_recover_the_difference(spark):
     pick = random.Random(5)
     texts = [None, "", "one", "one\none", *("\n".join(f"p{pick.randrange(n)}" for _ in range(n)) for n in (3, 12, 60, 400))]

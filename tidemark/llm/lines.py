@@ -1,14 +1,12 @@
 """Delete runs of lines that an earlier document already has.
 
-Documents are compared by fingerprints that winnowing selects: a gram is the run of lines
-from one line on that reaches 25 words, and of all grams that begin within 25 words, the
-one with the least hash is a fingerprint. So every repeated run of 50 words or more has a
-fingerprint, at the same line in both documents. Where two documents share one, they are
-laid side by side at that line, and the match grows both ways while lines are equal.
-
-A fingerprint isn't compared with all others like it but with the earliest, the earliest
-after the same line, and the earliest before the same line. So the work grows with the
-lines and not with the square of the copies.
+Documents are compared by windows: the lines from one line on until they reach 50 words,
+and the lines back from one line until they do. Every line of a repeated run of 50 words
+or more lies in a window that is itself within the run, and so does every pair of lines
+next to each other. So the lines to delete are those of the windows that came before.
+
+Windows are looked up by their hashes. No two documents are laid side by side, so the
+work grows with the lines and not with the square of the copies, and none is left out.
 """
 
 from __future__ import annotations
@@ -38,21 +36,26 @@ def split_lines(documents: DataFrame, key: str, text: str) -> DataFrame:
     return lines.where(line != "").select("doc", "place", F.xxhash64(line).alias("hash"), words.cast("long").alias("words")).distinct()
 
 
-def fingerprints(lines: DataFrame, least_words: int) -> DataFrame:
-    """doc, n and keys of the selected grams: of the gram, and with the line before and after it.
-
-    ``lines`` has n, the line's number; before, the words that precede it; and total, the document's words.
-    """
-    half = least_words // 2
-    order = W.partitionBy("doc").orderBy("before")
-    # the lines that begin within half the words reach at least that half
-    ahead = order.rangeBetween(0, half - 1)
-    grams = lines.withColumns({"prior": F.lag("hash").over(order), "next": F.lead("hash").over(order)})
-    grams = grams.withColumns({"gram": F.xxhash64(F.collect_list("hash").over(ahead)), "after": F.last("next").over(ahead)})
-    grams = grams.where(F.col("total") - F.col("before") >= half)
-    keys = F.array(F.xxhash64("gram"), F.xxhash64("gram", F.lit("prior"), "prior"), F.xxhash64("gram", F.lit("after"), "after"))
-    least = F.min(F.struct("gram", "n", keys.alias("keys"))).over(ahead)
-    return grams.select("doc", least.alias("f")).select("doc", "f.n", "f.keys").distinct()
+def windows(lines: DataFrame, least_words: int) -> DataFrame:
+    """doc, first and last place, and hash of the windows of ``least_words`` words of every document."""
+    lines = lines.withColumn("until", F.sum("words").over(W.partitionBy("doc").orderBy("place")))
+    lines = lines.withColumns({"before": F.col("until") - F.col("words"), "total": F.sum("words").over(W.partitionBy("doc"))})
+    # a line begins or ends within so many words of another one, counted from that one's own beginning or end
+    ahead = W.partitionBy("doc").orderBy("before").rangeBetween(0, least_words - 1)
+    order = W.partitionBy("doc").orderBy("until")
+    behind = order.rangeBetween(1 - least_words, 0)
+    lines = lines.withColumns({"ahead": F.collect_list("hash").over(ahead), "last": F.last("place").over(ahead)})
+    back = {"hash": F.collect_list("hash"), "place": F.first("place"), "before": F.first("before")}
+    back = {n: c.over(behind) for n, c in back.items()}
+    # a line that is long enough by itself is taken together with the one before it
+    alone = {"hash": F.array(F.lag("hash").over(order), "hash"), "place": F.lag("place").over(order), "before": F.lag("before").over(order)}
+    back = [F.when(F.col("words") >= least_words, alone[n]).otherwise(c).alias(n) for n, c in back.items()]
+    lines = lines.select("doc", "place", "before", "until", "words", "total", "ahead", "last", F.struct(*back).alias("back"))
+    onward = F.when(F.col("total") - F.col("before") >= least_words, F.struct(F.col("place").alias("first"), "last", F.xxhash64("ahead").alias("window")))
+    # if the lines before the last one are too few words, the window onward from the first is the same
+    other = F.col("before") - F.col("back.before") >= least_words
+    back = F.when(other, F.struct(F.col("back.place").alias("first"), F.col("place").alias("last"), F.xxhash64("back.hash").alias("window")))
+    return lines.select("doc", F.explode(F.array(onward, back)).alias("w")).where("w is not null").select("doc", "w.*")
 
 
 def repeated_runs(documents: DataFrame, key: str = "doc_id", text: str = "text", least_words: int = LEAST_WORDS) -> DataFrame:
@@ -60,23 +63,15 @@ def repeated_runs(documents: DataFrame, key: str = "doc_id", text: str = "text",
 
     Documents are ordered by key. Within a document, a later repeat counts as well.
     """
-    order = W.partitionBy("doc").orderBy("place")
-    lines = split_lines(documents, key, text)
-    lines = lines.withColumns({"n": F.row_number().over(order), "before": F.sum("words").over(order) - F.col("words")})
-    lines = store(lines.withColumn("total", F.sum("words").over(W.partitionBy("doc"))), "lines")
-
-    marks = fingerprints(lines, least_words).select("doc", "n", F.explode("keys").alias("mark"))
-    first = marks.groupBy("mark").agg(F.min(F.struct("doc", "n")).alias("first"), F.count("*").alias("count")).where("count > 1")
-    sides = marks.join(first, "mark").where(F.struct("doc", "n") != F.col("first"))
-    sides = sides.select("doc", F.col("first.doc").alias("other"), (F.col("n") - F.col("first.n")).alias("shift")).distinct()
-
-    here = lines.select("doc", "n", "place", "hash", "words").join(sides, "doc")
-    there = lines.select(F.col("doc").alias("other"), F.col("n").alias("m"), "hash")
-    equal = here.withColumn("m", F.col("n") - F.col("shift")).join(there, ["other", "m", "hash"])
-    side = ["doc", "other", "shift"]
-    run = F.col("n") - F.row_number().over(W.partitionBy(*side).orderBy("n"))
-    runs = equal.withColumn("run", run).groupBy(*side, "run").agg(F.min("place").alias("first"), F.max("place").alias("last"), F.sum("words").alias("words"))
-    return runs.where(F.col("words") >= least_words).groupBy("doc").agg(F.array_sort(F.collect_set(F.struct("first", "last"))).alias("runs"))
+    found = store(windows(split_lines(documents, key, text), least_words), "windows")
+    earliest = found.groupBy("window").agg(F.min(F.struct("doc", "first")).alias("earliest"), F.count("*").alias("count")).where("count > 1")
+    again = found.join(earliest, "window").where(F.struct("doc", "first") != F.col("earliest")).select("doc", "first", "last")
+    # windows that share a line are one run
+    order = W.partitionBy("doc").orderBy("first", "last")
+    begins = F.col("first") > F.max("last").over(order.rowsBetween(W.unboundedPreceding, -1))
+    again = again.withColumn("begins", F.coalesce(begins, F.lit(True)).cast("int")).withColumn("run", F.sum("begins").over(order))
+    runs = again.groupBy("doc", "run").agg(F.min("first").alias("first"), F.max("last").alias("last"))
+    return runs.groupBy("doc").agg(F.array_sort(F.collect_list(F.struct("first", "last"))).alias("runs"))
 
 
 def delete_repeated_lines(
