@@ -218,6 +218,22 @@ def test_scores_learn_from_the_training_texts(spark, docs):
         assert (loss[0] - loss[1]) / 0.02 == pytest.approx(float(slope[part][at]), rel=0.05)
 
 
+def test_training_reads_every_subword_once(spark):
+    pick = np.random.default_rng(3)
+    texts = [pick.integers(0, scoring.CLASSES, n).astype(np.uint8) for n in (2, 16, 17, 18, 33, 5000, *range(2, 700))]
+    pairs = np.zeros((scoring.CLASSES, scoring.CLASSES), int)
+    for windows, real in scoring.cut_windows([t.tobytes() for t in texts]):
+        np.add.at(pairs, (windows[:, :-1][real], windows[:, 1:][real]), 1)
+    expected = np.zeros_like(pairs)
+    for t in texts:
+        np.add.at(expected, (t[:-1], t[1:]), 1)
+    assert (pairs == expected).all()
+    # what follows "left" and "right" is told only far behind the beginning of a long text
+    rows = [(i, "lorem " * 300 + "left up right down " * 300) for i in range(8)] + [(8, "left up right down " * 9), (9, "left down right up " * 9)]
+    got = rows_of(scoring.score(spark.createDataFrame(rows, "doc_id long, text string"), F.col("doc_id") < 8, TOKENIZER), "score")
+    assert got[8] > got[9] + 20
+
+
 @pytest.mark.parametrize("apply", [lambda d: simhash.near_duplicates(d), lambda d: lines.delete_repeated_lines(d), lambda d: packing.pack(d, TOKENIZER),
                                    lambda d: language.predicted_languages(d), lambda d: secrets.find_secrets(d), lambda d: scoring.held_out_scores(d, TOKENIZER)])
 def test_empty_tables_give_empty_results(docs, apply):
