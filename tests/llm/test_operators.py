@@ -83,7 +83,10 @@ def test_simhash_groups_match_all_pairs(spark, docs):
     assert {d: c for d, (_, c) in found.items()} == least
     assert simhash.fingerprint(None) == simhash.fingerprint(" \n") == 0
     kept = [r.doc_id for r in simhash.keep_one(table).collect()]
-    assert sorted(set(kept)) == sorted(set(least.values()))
+    assert sorted(kept) == sorted(set(least.values()))
+    shared = [(1, prose(7, 50)), (2, prose(7, 50)), (2, "a clean text of its own"), (2, "a clean text of its own"), (None, "x"), (None, "x")]
+    kept = simhash.keep_one(spark.createDataFrame(shared, "doc_id long, text string")).collect()
+    assert sorted(map(tuple, kept), key=str) == sorted([shared[0], shared[2], *shared[4:]], key=str)
 
 
 def test_trie_finds_every_close_pair_once():

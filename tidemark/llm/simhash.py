@@ -217,14 +217,17 @@ def near_duplicates(documents: DataFrame, key: str = "doc_id", text: str = "text
 
 
 def keep_one(documents: DataFrame, key: str = "doc_id", text: str = "text", shingle: int = 3, bits: int = 3) -> DataFrame:
-    """One document of each group of near duplicates: that with the least key.
+    """One row of each group of near duplicates: that with the least key, and of several with this key the first.
 
+    Repeated rows are near duplicates as well, and rows that only share their key are not.
     Rows with a null key are kept, as nothing tells which of them to drop.
     """
-    found = near_duplicates(documents.where(F.col(key).isNotNull()), key, text, shingle, bits)
-    copies = found.where(F.col(key) != F.col("component_id")).select(F.col(key).alias("_copy")).distinct()
-    copies = store(copies, "near-duplicates")
-    return join_small(documents, copies, F.col(key) == F.col("_copy")).where("_copy is null").drop("_copy")
+    # stored, so that the numbers stay the same whenever the rows are read
+    rows = store(documents.withColumn("_row", F.monotonically_increasing_id()), "numbered")
+    known = rows.where(F.col(key).isNotNull()).select(F.struct(F.col(key).alias("key"), F.col("_row").alias("row")).alias("_id"), text)
+    found = near_duplicates(known, "_id", text, shingle, bits)
+    copies = store(found.where(F.col("_id") != F.col("component_id")).select(F.col("_id.row").alias("_copy")), "near-duplicates")
+    return join_small(rows, copies, F.col("_row") == F.col("_copy")).where("_copy is null").drop("_copy", "_row")
 
 
 def group_report(documents: DataFrame) -> DataFrame:
