@@ -149,6 +149,14 @@ def test_secrets_have_places_and_owners(spark):
     assert got[4] == got[5] == []
 
 
+def test_secrets_in_many_repositories_of_one_owner_are_examples(spark):
+    # made-up credentials
+    example, own = "AKIA" + "E" * 16, "AKIA" + "L" * 16
+    texts = [(i, example, "hot") for i in range(secrets.MOST_REPOSITORIES + 1)] + [(100 + i, own, "hot") for i in range(secrets.MOST_REPOSITORIES)]
+    got = rows_of(secrets.find_secrets(spark.createDataFrame(texts, "doc_id long, text string, source string")), "findings")
+    assert all([f.live for f in found] == [doc >= 100] for doc, found in got.items())
+
+
 def test_packing_round_trip(spark, docs):
     from tokenizers import Tokenizer
 

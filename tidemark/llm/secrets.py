@@ -2,8 +2,9 @@
 
 Three patterns find what surely looks like a credential. Long tokens that mix letters
 and digits are candidates too. For every candidate value, the corpus tells by how many
-owners and in how many repositories it is used. Values of one owner look live, and such
-tokens become findings; values that several owners have are copied examples.
+owners and in how many repositories it is used. Values that one owner has in a few
+repositories look live, and such tokens become findings; values that several owners or
+many repositories have are copied examples.
 """
 
 from __future__ import annotations
@@ -25,6 +26,8 @@ KINDS = (
 )
 #: Values that more owners have are examples.
 MOST_OWNERS = 1
+#: Values in more repositories are examples too, even if all of these have one owner.
+MOST_REPOSITORIES = 10
 
 
 def _mixed(value: Column) -> Column:
@@ -80,7 +83,7 @@ def find_secrets(
     # distinct pairs first, so that a value in a third of all rows is one row for each task
     users = hashed.groupBy("digest", "owner").agg(F.count_distinct("repository").alias("repositories"))
     users = users.groupBy("digest").agg(F.count("*").alias("owners"), F.sum("repositories").alias("repositories"))
-    judged = hashed.join(users, "digest").withColumn("live", F.col("owners") <= MOST_OWNERS)
+    judged = hashed.join(users, "digest").withColumn("live", (F.col("owners") <= MOST_OWNERS) & (F.col("repositories") <= MOST_REPOSITORIES))
 
     finding = F.struct("start", "rank", F.element_at(F.array(*[F.lit(k) for k, *_ in KINDS]), F.col("rank") + 1).alias("kind"), "end", "live")
     found = judged.groupBy("row").agg(F.array_sort(F.collect_list(finding)).alias("all"))
