@@ -201,6 +201,13 @@ def test_languages_of_held_out_texts(spark):
     assert all(got[i][0] == g for i, _, g in rows) and got[900] == got[901] == ("und", 0.0)
 
 
+def test_rare_languages_are_learnt_from_all_their_documents(spark, monkeypatch):
+    monkeypatch.setattr(language, "TRAINING_DOCUMENTS", 20)
+    rows = [(f"the weather was there {prose(i, 5)}", "en") for i in range(2000)] + [(f"les dans une être {i}", f"rare{i % 5}") for i in range(10)]
+    got = language.learn(spark.createDataFrame(rows, "text string, lang string"))
+    assert sorted(got) == ["en", *(f"rare{i}" for i in range(5))]
+
+
 def test_quality_rejects_bad_documents_only(spark):
     pick = random.Random(4)
     rows = [(i, f"{prose(i, 60)} {'scum' if i % 5 == 0 else ''} {'### ' * 9 if i % 7 == 0 else ''}", "en", f"s{pick.randrange(4)}", i % 7 > 0, i % 5 == 0) for i in range(600)]

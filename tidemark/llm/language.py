@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tidemark.llm.common import crc_share, map_batches
 
 DIMENSIONS = 1024
-#: Prototypes are learnt from about so many of the labelled documents, or from all if there are fewer.
+#: Each prototype is learnt from about so many of its language's documents, or from all if there are fewer.
 TRAINING_DOCUMENTS = 20_000
 #: Other letters than the first 255 of Unicode share symbols with those.
 SYMBOLS = 256
@@ -64,10 +64,9 @@ def profile(text: str | None) -> np.ndarray | None:
 def learn(documents: DataFrame, text: str = "text", lang: str = "lang") -> dict[str, np.ndarray]:
     """Prototype of each language of ``documents``; rows without a language or letters teach nothing."""
     labelled = documents.where(F.col(lang).isNotNull()).select(F.col(text).alias("text"), F.col(lang).alias("lang"))
-    count = labelled.select("lang").count()
-    if count > TRAINING_DOCUMENTS:
-        share = int(TRAINING_DOCUMENTS / count * (1 << 32))
-        labelled = labelled.where(F.crc32(F.col("text").cast("binary")) < share)
+    frequent = labelled.groupBy("lang").count().where(F.col("count") > TRAINING_DOCUMENTS)
+    chosen = F.crc32(F.col("text").cast("binary")) < F.lit(TRAINING_DOCUMENTS) / F.col("count") * (1 << 32)
+    labelled = labelled.join(F.broadcast(frequent), "lang", "left").where(F.col("count").isNull() | chosen).select("text", "lang")
 
     def sums(batches):
         import pyarrow as pa
