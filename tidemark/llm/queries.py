@@ -10,7 +10,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidemark.llm import decontaminate, language, lines, packing, quality, scoring, secrets, simhash, warc
+from tidemark.llm import decontaminate, extraction, language, lines, packing, quality, scoring, secrets, simhash, warc, whitening
 from tidemark.llm.common import read
 
 
@@ -62,3 +62,13 @@ def document_languages(spark: SparkSession, base: str) -> DataFrame:
 def packed_documents(spark: SparkSession, base: str) -> DataFrame:
     """Place of each piece of each document in the training sequences."""
     return packing.packed_pieces(read(spark, base, "documents"), tokenizer_path())
+
+
+def page_texts(spark: SparkSession, base: str) -> DataFrame:
+    """Main text of each page, without its site's template."""
+    return extraction.page_texts(read(spark, base, "pages"))
+
+
+def whitened_embeddings(spark: SparkSession, base: str) -> DataFrame:
+    """First principal components of each embedding, all with deviation one."""
+    return whitening.whitened_components(read(spark, base, "embeddings"))
