@@ -243,7 +243,7 @@ def learn_templates(pages: DataFrame) -> DataFrame:
 
 
 def extract_text(pages: DataFrame, url: str = "url", html: str = "html") -> DataFrame:
-    """Add text, the main text of every page: its blocks in their order, each on a line.
+    """Put text, the main text of every page, in place of its html: its blocks in their order, each on a line.
 
     Character references are decoded and white space within a block is one space. A null
     or empty page, and one that is all template, has an empty text. Pages without a host
@@ -257,7 +257,7 @@ def extract_text(pages: DataFrame, url: str = "url", html: str = "html") -> Data
 
         return compute
 
-    kept = [F.col(f"`{c}`") for c in pages.columns if c.lower() != "text"]
+    kept = [F.col(f"`{c}`") for c in pages.columns if c.lower() not in ("text", html.lower())]
     host = F.lower(F.regexp_extract(F.coalesce(F.col(url), F.lit("")), r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]*)", 1))
     blocks = "array<struct<slot: int, text: string>>"
     read = map_batches(pages.select(F.struct(*kept).alias("_page"), host.alias("host"), F.col(html).alias(html)), {"blocks": blocks, "shape": "string"}, start, [html])
