@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Iterable
+from itertools import combinations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -68,6 +69,47 @@ def active_users(
     )
 
 
+def active_users_rollup(
+    events: DataFrame,
+    users: DataFrame,
+    start: str | dt.date | None = None,
+    end: str | dt.date | None = None,
+    targets: Iterable[str] | None = None,
+    by: str = "platform",
+    attributes: Iterable[str] = ("country", "plan"),
+) -> DataFrame:
+    """Distinct monthly active users by ``by`` and user attributes, with every subtotal.
+
+    ``by`` is a column of the event log, ``attributes`` are those of ``users`` (NULL
+    without a row). For each month and each way to keep or leave out these columns, there
+    is a row per combination that has users. Columns left out are NULL, and their flag
+    (all_platforms, all_countries, all_plans for the defaults) tells them from a NULL group.
+
+    A user belongs to one combination of attributes, but may have several values of
+    ``by``. One of these counts as the user's first. So subtotals without ``by`` are sums
+    of firsts, the others are sums of all, and no user is counted for each subtotal anew.
+    """
+    attributes = list(attributes)
+    cond = F.col("user_id").isNotNull() & is_target("event_name", targets)
+    if start is not None:
+        cond = cond & (F.col("event_date") >= date_lit(start))
+    if end is not None:
+        cond = cond & (F.col("event_date") <= date_lit(end))
+    # a struct, as a set leaves out plain NULLs
+    seen = events.where(cond).groupBy("user_id", period_start("event_date", "month").alias("month")).agg(F.collect_set(F.struct(by)).alias("seen"))
+    joined = seen.join(users.select("user_id", *attributes), "user_id", "left")
+    values = joined.select("month", *attributes, F.posexplode("seen").alias("place", "value"))
+    keys = [by, *attributes]
+    counts = values.select("month", F.col(f"value.{by}").alias(by), *attributes, "place").groupBy("month", *keys).agg(
+        F.count("*").alias("everyone"), F.count(F.when(F.col("place") == 0, 1)).alias("firsts")
+    )
+    sets = [[F.col(c) for c in ("month", *kept)] for n in range(len(keys) + 1) for kept in combinations(keys, n)]
+    flags = {c: F.grouping(c).cast("boolean") for c in keys}
+    total = F.when(F.grouping(by) == 1, F.sum("firsts")).otherwise(F.sum("everyone"))
+    plural = lambda c: f"all_{c[:-1]}ies" if c.endswith("y") else f"all_{c}s"
+    return counts.groupingSets(sets, "month", *keys).agg(*[f.alias(plural(c)) for c, f in flags.items()], total.alias("users"))
+
+
 def distinct_user_days(activity: DataFrame) -> DataFrame:
     """Distinct (user_id, event_date) pairs of known users."""
     return activity.where(F.col("user_id").isNotNull()).select("user_id", "event_date").distinct()

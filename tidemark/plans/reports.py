@@ -14,20 +14,24 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.functions import canonical_name
 from tidemark.operators import (
     activity,
     approx,
+    attribution,
     dashboard,
     engagement,
     funnel,
     growth,
     outliers,
+    paid_usage,
+    paths,
     profiles,
     retention,
     revenue,
 )
 from tidemark.operators.series import fill_calendar, growth_by_calendar, growth_by_lag
-from tidemark.sources import tables
+from tidemark.sources import loaders, tables
 
 # Standard report parameters.
 START = "2022-01-01"
@@ -394,3 +398,49 @@ def kpi_daily_dashboard(spark: SparkSession, base: str) -> DataFrame:
     events = _events(spark, base)
     volume = outliers.daily_event_volume(events, START)
     return dashboard.kpi_daily_dashboard(events, volume, _users(spark, base), START, END, TARGETS)
+
+
+# --- paths, attribution and properties ---------------------------------------
+
+
+def purchase_last_touch(spark: SparkSession, base: str) -> DataFrame:
+    columns = {c: F.col(c) for c in ("user_id", "event_time", "event_name", "platform")}
+    events = loaders.first_deliveries(_events(spark, base), START, END, **columns)
+    return attribution.last_touch(events).select(
+        "event_id",
+        "user_id",
+        F.col("event_time").alias("purchased_at"),
+        F.col("platform").alias("purchase_platform"),
+        F.col("touch_time").alias("viewed_at"),
+        "touch_platform",
+    )
+
+
+def frequent_event_paths(spark: SparkSession, base: str) -> DataFrame:
+    return paths.frequent_paths(paths.event_triples(_events(spark, base), 30, START))
+
+
+def event_properties_profile(spark: SparkSession, base: str) -> DataFrame:
+    none = F.expr("cast(array() as array<struct<key: string, type: string>>)")
+    keys = F.when(F.col("properties").isNull(), none).otherwise(profiles.property_types("properties"))
+    columns = {"event_name": canonical_name("event_name"), "keys": keys}
+    return profiles.event_properties_profile(loaders.first_deliveries(_events(spark, base), START, END, **columns))
+
+
+# --- deeper views of active and paying users ---------------------------------
+
+
+def active_users_rollup(spark: SparkSession, base: str) -> DataFrame:
+    return activity.active_users_rollup(_events(spark, base), _users(spark, base), START, END, TARGETS)
+
+
+def approx_user_overlap(spark: SparkSession, base: str) -> DataFrame:
+    return approx.approx_user_overlap(_events(spark, base), START, END, TARGETS)
+
+
+def retention_survival(spark: SparkSession, base: str) -> DataFrame:
+    return retention.retention_survival(_events(spark, base), _users(spark, base), START, END, TARGETS)
+
+
+def paying_user_engagement(spark: SparkSession, base: str) -> DataFrame:
+    return paid_usage.paying_user_engagement(sessions_frame(spark, base), tables.arr_ledger(spark, base), END)

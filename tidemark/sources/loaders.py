@@ -50,6 +50,18 @@ def dedupe_events(valid: DataFrame) -> DataFrame:
     )
 
 
+def first_deliveries(raw: DataFrame, start: str | dt.date, end: str | dt.date, **columns: Column) -> DataFrame:
+    """event_id and ``columns`` of the valid events, each as it was first delivered.
+
+    The columns are computed before repeats are removed, so long texts that they only
+    look into are never shuffled.
+    """
+    valid = raw.where(event_reject_reason(start, end).isNull())
+    kept = [c.alias(n) for n, c in columns.items()]
+    first = valid.groupBy("event_id").agg(F.min(F.struct("received_at", *kept)).alias("first"))
+    return first.select("event_id", *[F.col(f"first.{n}").alias(n) for n in columns])
+
+
 def split_events(raw: DataFrame, start: str | dt.date, end: str | dt.date) -> tuple[DataFrame, DataFrame]:
     """(deduplicated valid events, invalid rows with ``reject_reason``)."""
     tagged = raw.select(*EVENT_COLUMNS).withColumn("reject_reason", event_reject_reason(start, end))
