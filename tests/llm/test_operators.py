@@ -161,7 +161,8 @@ def test_packing_round_trip(spark, docs):
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(TOKENIZER)
-    tokenizer.encode_special_tokens = True
+    marks = [(i, f"see {m} here{m}{m} <|end", *[None] * 6) for i, m in enumerate(t.content for t in tokenizer.get_added_tokens_decoder().values())]
+    docs = docs.union(spark.createDataFrame([(1000 + i, *m) for i, *m in marks], SCHEMA))
     pieces = packing.pack(docs.dropDuplicates(["doc_id"]), TOKENIZER).collect()
     for doc, text in rows_of(docs, "text").items():
         own = sorted((p for p in pieces if p.doc_id == doc), key=lambda p: p.start)
@@ -204,8 +205,9 @@ def test_languages_of_held_out_texts(spark):
 def test_rare_languages_are_learnt_from_all_their_documents(spark, monkeypatch):
     monkeypatch.setattr(language, "TRAINING_DOCUMENTS", 20)
     rows = [(f"the weather was there {prose(i, 5)}", "en") for i in range(2000)] + [(f"les dans une être {i}", f"rare{i % 5}") for i in range(10)]
-    got = language.learn(spark.createDataFrame(rows, "text string, lang string"))
-    assert sorted(got) == ["en", *(f"rare{i}" for i in range(5))]
+    rows += [(f"les dans une être {i % 2}", f"copied{i % 3}") for i in range(900)]  # many documents, but few texts
+    got = language.learn(spark.createDataFrame([(i, *r) for i, r in enumerate(rows)], "doc_id long, text string, lang string"))
+    assert sorted(got) == [*(f"copied{i}" for i in range(3)), "en", *(f"rare{i}" for i in range(5))]
 
 
 def test_quality_rejects_bad_documents_only(spark):

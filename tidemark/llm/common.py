@@ -47,6 +47,10 @@ def work_folder(spark: SparkSession, job: str) -> str:
     return f"{shared.rstrip('/')}/{job}-{uuid.uuid4().hex}"
 
 
+#: Rows that Python works on at a time. Batches hold as many whole texts as fit 64 MB, and objects take several times that.
+ROWS = 512
+
+
 def store(df: DataFrame, job: str) -> DataFrame:
     """Write ``df`` to the shared folder and read it back, so that later steps don't compute it again."""
     path = f"{work_folder(df.sparkSession, job)}/table"
@@ -60,13 +64,19 @@ def without(df: DataFrame, names: list[str]) -> DataFrame:
     return df.select(*[F.col(f"`{c}`") for c in df.columns if c.lower() not in gone])
 
 
+def slices(batch: pa.RecordBatch):
+    """The batch in parts of a few rows; an empty one as it is."""
+    for first in range(0, max(batch.num_rows, 1), ROWS):
+        yield batch.slice(first, ROWS)
+
+
 def map_batches(
     df: DataFrame, columns: dict[str, str], start: Callable, drop: list[str] | None = None
 ) -> DataFrame:
     """Add columns that Python computes from whole Arrow batches.
 
     ``start()`` runs once in each task and returns a function from a batch to one
-    list of values for each of ``columns`` (name to SQL type). An input column named
+    list of values for each of ``columns`` (name to SQL type). Batches are cut into slices. An input column named
     like a new one is replaced; those in ``drop`` are only read.
     """
     added = T.StructType([T.StructField(n, T._parse_datatype_string(t)) for n, t in columns.items()])
@@ -78,10 +88,11 @@ def map_batches(
 
     def run(batches):
         compute = start()
-        for batch in batches:
-            made = compute(batch)
-            new = [v if isinstance(v, pa.Array) else pa.array(v, k) for v, k in zip(made, kinds)]
-            yield pa.RecordBatch.from_arrays([batch.column(i) for i in kept] + new, names=names)
+        for whole in batches:
+            for batch in slices(whole):
+                made = compute(batch)
+                new = [v if isinstance(v, pa.Array) else pa.array(v, k) for v, k in zip(made, kinds)]
+                yield pa.RecordBatch.from_arrays([batch.column(i) for i in kept] + new, names=names)
 
     return df.mapInArrow(run, schema)
 

@@ -61,11 +61,15 @@ def profile(text: str | None) -> np.ndarray | None:
     return total / length if length else total
 
 
-def learn(documents: DataFrame, text: str = "text", lang: str = "lang") -> dict[str, np.ndarray]:
-    """Prototype of each language of ``documents``; rows without a language or letters teach nothing."""
-    labelled = documents.where(F.col(lang).isNotNull()).select(F.col(text).alias("text"), F.col(lang).alias("lang"))
+def learn(documents: DataFrame, text: str = "text", lang: str = "lang", key: str = "doc_id") -> dict[str, np.ndarray]:
+    """Prototype of each language of ``documents``; rows without a language or letters teach nothing.
+
+    Of a language with more than TRAINING_DOCUMENTS, a share is chosen by a hash of key
+    and text, so that neither copies of a text nor rows that share a key go together.
+    """
+    labelled = documents.where(F.col(lang).isNotNull()).select(F.col(text).alias("text"), F.col(lang).alias("lang"), F.hash(key, text).alias("draw"))
     frequent = labelled.groupBy("lang").count().where(F.col("count") > TRAINING_DOCUMENTS)
-    chosen = F.crc32(F.col("text").cast("binary")) < F.lit(TRAINING_DOCUMENTS) / F.col("count") * (1 << 32)
+    chosen = F.col("draw") + (1 << 31) < F.lit(TRAINING_DOCUMENTS) / F.col("count") * (1 << 32)
     labelled = labelled.join(F.broadcast(frequent), "lang", "left").where(F.col("count").isNull() | chosen).select("text", "lang")
 
     def sums(batches):

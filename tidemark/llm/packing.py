@@ -24,11 +24,13 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.llm.common import slices
+
 SEQUENCE = 1024
 #: Pieces that wait for a sequence.
 POOL = 1024
-#: Tokenised chunks that a worker remembers.
-CACHE = 1 << 19
+#: Bytes of tokenised chunks that a worker remembers, not counting what Python adds to each.
+CACHE = 4 << 20
 #: How the byte-level tokenizer splits text before it merges bytes.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -37,8 +39,8 @@ class Encoder(dict):
     """Token IDs of texts as little-endian 32-bit numbers, for a byte-level BPE of the tokenizers library.
 
     That splits text before each space that a visible character follows, so the parts
-    between single spaces are encoded by themselves and remembered. Special tokens in a
-    text are ordinary text.
+    between single spaces are encoded by themselves and remembered. Where a text spells out
+    a special token, it has that token's ID, as in that library.
     """
 
     # a space within white space belongs to a longer run that mustn't be split
@@ -53,6 +55,10 @@ class Encoder(dict):
         special = {t["content"] for t in model["added_tokens"]}
         ranks = {bytes(byte[c] for c in token): i for token, i in model["model"]["vocab"].items() if token not in special}
         self.encoding = tiktoken.Encoding(os.path.basename(path), pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+        self.special = {t["content"]: struct.pack("<I", t["id"]) for t in model["added_tokens"]}
+        longest_first = sorted(self.special, key=len, reverse=True)
+        self.marks = re.compile("(" + "|".join(map(re.escape, longest_first)) + ")") if special else None
+        self.kept = 0
 
     def _whole(self, text: str) -> bytes:
         ids = self.encoding.encode_ordinary(text)
@@ -60,12 +66,19 @@ class Encoder(dict):
 
     def __missing__(self, part: str) -> bytes:
         made = self._whole(" " + part)
-        if len(self) >= CACHE:
+        self.kept += len(part) + len(made)
+        if self.kept > CACHE:
             self.clear()
+            self.kept = 0
         self[part] = made
         return made
 
     def encode(self, text: str) -> bytes:
+        if self.marks and len(parts := self.marks.split(text)) > 1:
+            return b"".join(self.special.get(p) or self._ordinary(p) for p in parts if p)
+        return self._ordinary(text)
+
+    def _ordinary(self, text: str) -> bytes:
         if self._inner_space.search(text):
             return self._whole(text)
         first, *rest = text.split(" ")
@@ -197,7 +210,7 @@ def pack(
             columns = list(zip(*made)) or [()] * 7
             return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, kinds)], names=names)
 
-        for batch in batches:
+        for batch in (part for whole in batches for part in slices(whole)):
             key_type = batch.schema.field(0).type
             placed = []
             for k, t, n in zip(*(batch.column(i).to_pylist() for i in range(3))):

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.llm.common import WORD_BYTES, join_small, map_batches, store
+from tidemark.llm.common import WORD_BYTES, join_small, map_batches, slices, store
 
 #: Labelled documents that are learnt from; of more, a share chosen by a hash of their keys.
 TRAINING_DOCUMENTS = 20_000
@@ -29,6 +29,8 @@ FAULTS = ("poor", "toxic")
 LEAST_SIGNIFICANCE, LEAST_DIFFERENCE = 3.0, 1.0
 #: Steps and shrinkage of the regression.
 STEPS, SHRINKAGE = 400, 1.0
+#: Features whose counts a task keeps before it hands them over.
+COUNTED = 100_000
 _NO_SYMBOLS = bytes(b for b in range(256) if b >= 128 or chr(b).isalnum())
 _CAPITALS = bytes(b for b in range(256) if not 65 <= b <= 90)
 
@@ -68,21 +70,26 @@ def learn(documents: DataFrame, labels: DataFrame, key: str = "doc_id", text: st
     labelled = documents.join(F.broadcast(known), F.col(key) == F.col("_key")).select(F.col(text).alias("text"), "_poor", "_toxic")
     labelled = store(labelled, "labelled")
 
+    def rows_of(total: Counter) -> pa.RecordBatch:
+        columns = [f for f, _ in total], [k for _, k in total], list(total.values())
+        return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, ("binary", "int32", "int64"))], names=["feature", "kind", "n"])
+
     def counts(batches):
         total: Counter = Counter()
-        for batch in batches:
+        for batch in (part for whole in batches for part in slices(whole)):
             for t, *faults in zip(*(batch.column(i).to_pylist() for i in range(3))):
                 found = [*features(t), b""]
                 for fault, bad in enumerate(faults):
                     if bad is not None:
                         total.update((f, 2 * fault + bad) for f in found)
-        yield pa.RecordBatch.from_arrays(
-            [pa.array([f for f, _ in total], "binary"), pa.array([k for _, k in total], "int32"), pa.array(list(total.values()), "int64")],
-            names=["feature", "kind", "n"],
-        )
+            if len(total) > COUNTED:  # Spark adds up what a task hands over in parts
+                yield rows_of(total)
+                total.clear()
+        yield rows_of(total)
 
     rows = labelled.mapInArrow(counts, "feature binary, kind int, n long").groupBy("feature")
     sums = rows.agg(*[F.coalesce(F.sum(F.when(F.col("kind") == k, F.col("n"))), F.lit(0)).alias(f"n{k}") for k in range(4)])
+    sums = store(sums, "features")
     all_documents = next(iter(sums.where("feature = X''").collect()), None)
     weights: dict[str, dict[bytes, float]] = {}
     for i, fault in enumerate(FAULTS):
@@ -160,6 +167,7 @@ def site_shares(evidence: DataFrame, host: str, path: str, weights: dict[str, di
     overall = {f: 1 / (1 + math.exp(-weights[f][b""])) for f in FAULTS}
     expected = [F.sum(_chance(F.col(f"_{f}"), F.lit(overall[f]))).alias(f"{f}_n") for f in FAULTS]
     paths = evidence.groupBy(F.col(host).alias("_host"), F.col(path).alias("_path")).agg(F.count("*").alias("n"), *expected)
+    paths = store(paths, "sites")  # the documents are read for this once
     hosts = paths.groupBy("_host").agg(F.sum("n").alias("n"), *[F.sum(f"{f}_n").alias(f"{f}_n") for f in FAULTS])
 
     def shrunk(groups: DataFrame, above: dict[str, Column]) -> dict[str, Column]:
