@@ -103,6 +103,15 @@ def test_later_passages_go(docs):
     assert all(kept[d] == (before[d], 0) for d in before if d not in (6, 9))
 
 
+def test_words_are_counted_in_every_script(spark):
+    form = "Name" + " " * 60 + "Value"  # two words
+    chinese = "\n".join(chr(0x4E00 + i) * 3 + "一二三，四" for i in range(20))
+    short = "一二三四五" * 9
+    texts = [form, "x\n" + form, chinese, "first\n" + chinese, short, "y\n" + short]
+    got = rows_of(lines.delete_repeated_lines(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")), "text")
+    assert got == {**dict(enumerate(texts)), 3: "first"}
+
+
 def test_passages_go_whatever_excerpts_came_before(spark):
     """Invented lines; against all runs of all earlier lines."""
     pick = random.Random(6)

@@ -97,13 +97,16 @@ def map_batches(
     return df.mapInArrow(run, schema)
 
 
-def join_small(df: DataFrame, small: DataFrame, on: Column, most_rows: int = 100_000) -> DataFrame:
+def join_small(df: DataFrame, small: DataFrame, on: Column, most_rows: int = 100_000, most_bytes: int = 64 << 20) -> DataFrame:
     """Left join of a table that is usually small.
 
-    It is broadcast only if a count finds at most ``most_rows`` rows; a larger one is
-    joined by shuffling, where adaptive execution splits hot keys.
+    It is broadcast only if it has at most ``most_rows`` rows, which take at most
+    ``most_bytes`` as text; a larger one is joined by shuffling, where adaptive execution
+    splits hot keys.
     """
-    if small.limit(most_rows + 1).count() <= most_rows:
+    rows = small.limit(most_rows + 1).select(F.octet_length(F.to_json(F.struct("*"))).alias("bytes"))
+    count, size = rows.agg(F.count("*"), F.sum("bytes")).first()
+    if count <= most_rows and (size or 0) <= most_bytes:
         small = F.broadcast(small)
     return df.join(small, on, "left")
 

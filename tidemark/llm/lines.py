@@ -1,17 +1,21 @@
 """Delete runs of lines that an earlier document already has.
 
-Documents are compared by windows: the lines from one line on until they reach 50 words,
-and the lines back from one line until they do. Every line of a repeated run of 50 words
-or more lies in a window that is itself within the run, and so does every pair of lines
-next to each other. So the lines to delete are those of the windows that came before.
-
-Windows are looked up by their hashes. No two documents are laid side by side, so the
-work grows with the lines and not with the square of the copies, and none is left out.
+Documents are compared by winnowing. A window is the lines from one line on until they
+reach 50 words, or back from one line until they do. Of each window, the least line hash
+is its fingerprint. Whoever repeats the window has the same fingerprint in it, so every
+repeated run of 50 words or more is guaranteed to share one.
+
+A fingerprint alone may stand in any number of documents that share no more than that
+line. So it is looked up together with its windows: each finds the earliest place that
+has the whole window, and joins the positions of the fingerprint there and here. From
+these the match extends both ways, as far as windows around the fingerprint agree. No two
+documents are laid side by side, so the work grows with the lines and not with the square
+of the copies, and no repeated run is left out.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
@@ -19,6 +23,9 @@ from tidemark.llm.common import join_small, store
 
 #: Shorter repeated runs stay.
 LEAST_WORDS = 50
+#: A word: characters between white space, or one character of a script that sets no spaces.
+_UNSPACED = r"\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}"
+WORD = rf"[{_UNSPACED}]|[^\s{_UNSPACED}]+"
 
 
 def _identity(key: str, text: str):
@@ -32,29 +39,36 @@ def split_lines(documents: DataFrame, key: str, text: str) -> DataFrame:
         _identity(key, text).alias("doc"), F.posexplode(F.split(text, "\n")).alias("place", "line")
     )
     line = F.trim("line")
-    words = F.char_length(line) - F.char_length(F.replace(line, F.lit(" "), F.lit(""))) + 1
-    return lines.where(line != "").select("doc", "place", F.xxhash64(line).alias("hash"), words.cast("long").alias("words")).distinct()
+    lines = lines.where(line != "").select("doc", "place", F.xxhash64(line).alias("hash"), F.regexp_count(line, F.lit(WORD)).alias("words"))
+    return lines.withColumn("words", F.greatest("words", F.lit(1)).cast("long")).distinct()
 
 
 def windows(lines: DataFrame, least_words: int) -> DataFrame:
-    """doc, first and last place, and hash of the windows of ``least_words`` words of every document."""
+    """The windows of ``least_words`` words of every document.
+
+    Columns: doc, first and last place, window (hash of its lines) and at, the place of its
+    fingerprint.
+    """
     lines = lines.withColumn("until", F.sum("words").over(W.partitionBy("doc").orderBy("place")))
     lines = lines.withColumns({"before": F.col("until") - F.col("words"), "total": F.sum("words").over(W.partitionBy("doc"))})
     # a line begins or ends within so many words of another one, counted from that one's own beginning or end
     ahead = W.partitionBy("doc").orderBy("before").rangeBetween(0, least_words - 1)
     order = W.partitionBy("doc").orderBy("until")
     behind = order.rangeBetween(1 - least_words, 0)
-    lines = lines.withColumns({"ahead": F.collect_list("hash").over(ahead), "last": F.last("place").over(ahead)})
-    back = {"hash": F.collect_list("hash"), "place": F.first("place"), "before": F.first("before")}
-    back = {n: c.over(behind) for n, c in back.items()}
+    line = F.struct("hash", "place")
+    lines = lines.withColumns({"line": line, "ahead": F.collect_list(line).over(ahead)})
     # a line that is long enough by itself is taken together with the one before it
-    alone = {"hash": F.array(F.lag("hash").over(order), "hash"), "place": F.lag("place").over(order), "before": F.lag("before").over(order)}
-    back = [F.when(F.col("words") >= least_words, alone[n]).otherwise(c).alias(n) for n, c in back.items()]
-    lines = lines.select("doc", "place", "before", "until", "words", "total", "ahead", "last", F.struct(*back).alias("back"))
-    onward = F.when(F.col("total") - F.col("before") >= least_words, F.struct(F.col("place").alias("first"), "last", F.xxhash64("ahead").alias("window")))
+    alone = F.when(F.col("words") >= least_words, F.array(F.lag("line").over(order), "line"))
+    lines = lines.withColumns({"back": F.collect_list(line).over(behind), "alone": alone, "start": F.lag("before").over(order)})
+    lines = lines.withColumn("start", F.when(F.col("alone").isNull(), F.min("before").over(behind)).otherwise(F.col("start")))
+
+    def window(of: Column) -> Column:
+        hashes = F.transform(of, lambda x: x["hash"])
+        return F.struct(of[0]["place"].alias("first"), F.element_at(of, -1)["place"].alias("last"), F.xxhash64(hashes).alias("window"), F.array_min(of)["place"].alias("at"))
+
+    onward = F.when(F.col("total") - F.col("before") >= least_words, window(F.col("ahead")))
     # if the lines before the last one are too few words, the window onward from the first is the same
-    other = F.col("before") - F.col("back.before") >= least_words
-    back = F.when(other, F.struct(F.col("back.place").alias("first"), F.col("place").alias("last"), F.xxhash64("back.hash").alias("window")))
+    back = F.when(F.col("before") - F.col("start") >= least_words, window(F.coalesce("alone", "back")))
     return lines.select("doc", F.explode(F.array(onward, back)).alias("w")).where("w is not null").select("doc", "w.*")
 
 
@@ -64,13 +78,16 @@ def repeated_runs(documents: DataFrame, key: str = "doc_id", text: str = "text",
     Documents are ordered by key. Within a document, a later repeat counts as well.
     """
     found = store(windows(split_lines(documents, key, text), least_words), "windows")
-    earliest = found.groupBy("window").agg(F.min(F.struct("doc", "first")).alias("earliest"), F.count("*").alias("count")).where("count > 1")
-    again = found.join(earliest, "window").where(F.struct("doc", "first") != F.col("earliest")).select("doc", "first", "last")
-    # windows that share a line are one run
+    place = F.struct("doc", "first", "at")
+    earliest = found.groupBy("window").agg(F.min(place).alias("earlier"), F.count("*").alias("count")).where("count > 1")
+    joined = found.join(earliest, "window").where(place != F.col("earlier"))
+    # all windows around one pair of positions are one match
+    matches = joined.groupBy("doc", "at", F.col("earlier.doc").alias("other"), F.col("earlier.at").alias("other_at")).agg(F.min("first").alias("first"), F.max("last").alias("last"))
+    # matches that share a line are one run
     order = W.partitionBy("doc").orderBy("first", "last")
     begins = F.col("first") > F.max("last").over(order.rowsBetween(W.unboundedPreceding, -1))
-    again = again.withColumn("begins", F.coalesce(begins, F.lit(True)).cast("int")).withColumn("run", F.sum("begins").over(order))
-    runs = again.groupBy("doc", "run").agg(F.min("first").alias("first"), F.max("last").alias("last"))
+    matches = matches.withColumn("begins", F.coalesce(begins, F.lit(True)).cast("int")).withColumn("run", F.sum("begins").over(order))
+    runs = matches.groupBy("doc", "run").agg(F.min("first").alias("first"), F.max("last").alias("last"))
     return runs.groupBy("doc").agg(F.array_sort(F.collect_list(F.struct("first", "last"))).alias("runs"))
 
 
@@ -79,7 +96,8 @@ def delete_repeated_lines(
 ) -> DataFrame:
     """``documents`` without the runs of ``least_words`` words or more that an earlier one has; adds lines_deleted.
 
-    Nothing else changes: a copy of an earlier document stays as a row with an empty
+    Lines are compared without outer spaces, and blank ones are passed over. A text of any
+    length is compared as a whole. Nothing else changes: a copy of an earlier document stays as a row with an empty
     text. Rows with a null key or text are as they were, and repeated rows are one
     document. A column named lines_deleted is replaced.
     """
