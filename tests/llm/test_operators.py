@@ -148,6 +148,17 @@ def test_paragraph_sketches_recover_the_difference(spark):
         assert (r.fingerprint == r.new_fingerprint) >= (a == b)
 
 
+def test_long_texts_have_many_paragraphs(spark):
+    pick = random.Random(8)
+    chinese = "".join(chr(pick.randrange(0x4E00, 0x5000)) + "，" * (pick.random() < 0.1) for _ in range(9000))
+    code = "".join(f"x{pick.randrange(999)}=f(y);" for _ in range(2000))
+    log = " ".join(f"{pick.randrange(9999)}" for _ in range(4000))
+    lines_ = "\n".join(f"line {i}" for i in range(30_000))
+    texts = [(t, t[: len(t) * 2 // 3] + pick.choice("ab") * 7 + t[: len(t) // 3][::-1]) for t in (chinese, code, log, "z" * 9000, lines_)]
+    got = paragraphs.compare_versions(spark.createDataFrame(texts, "a string, b string"), "a", "b").collect()
+    assert all(0.3 < r.likeness < 0.7 for r in got[:3]) and got[4].likeness == pytest.approx(0.5, abs=0.1)
+
+
 def test_secrets_have_places_and_owners(spark):
     # made-up credentials
     shared, own = "AKIA" + "Q" * 16, "tok_4f9a8b7c6d5e4f3a2b1c"

@@ -15,8 +15,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: A paragraph is a line; one of more than 200 characters is cut after sentences.
-PARAGRAPH = r"[^\n]{200,}?[.!?](?=\s|$)|[^\n]+"
+#: A paragraph is a line. A longer one is cut every 200 to 600 characters: after a sentence, else after a mark, a space or at the limit.
+_LONG = r"[^\n]{200,600}?"
+PARAGRAPH = rf"{_LONG}(?:[.!?](?=\s|$)|[。！？])|{_LONG}[,;:)}}、，；]|{_LONG}\s|[^\n]{{1,600}}"
 #: Rounds of uncovering digests in one block.
 ROUNDS = 8
 #: The last size that is tried has 4 to this power blocks.
@@ -55,11 +56,17 @@ def _marked(digests: str, size: str) -> str:
     return f"transform({digests}, d -> {_let('k', _check('d', size), parts)})"
 
 
-def _block(marked: str, blocks: str, number: str) -> str:
-    """The cells of one block of a sketch that has so many ``blocks``."""
+def _dealt(marked: str, size: str) -> str:
+    """The digests of each of the 4 to the power ``size`` blocks, dealt out by two more bits at a time."""
+    quarter = "filter(g, m -> shiftright(m.check, 7 + 2 * level) & 3 = q)"
+    parts = f"flatten(transform(groups, g -> transform(array(0, 1, 2, 3), q -> {quarter})))"
+    return f"aggregate(sequence(1, 10), array({marked}), (groups, level) -> if(level > {size}, groups, {parts}))"
+
+
+def _cells(own: str) -> str:
+    """The cells of a block with the digests ``own``."""
     added = "struct(a.count + 1 as count, a.digest ^ m.digest as digest, a.check ^ m.check as check)"
     cell = f"aggregate(own, {_EMPTY}, (a, m) -> if(m.places & c != 0, {added}, a))"
-    own = f"filter({marked}, m -> shiftright(m.check, 9) % {blocks} = {number})"
     return _let("own", own, f"transform({_BITS}, c -> {cell})")
 
 
@@ -79,10 +86,10 @@ def _uncover(cells: str, size: str) -> str:
 def _differences(old: str, new: str) -> str:
     """Number of digests that only one version has."""
     cell = "struct(x.count - y.count as count, x.digest ^ y.digest as digest, x.check ^ y.check as check)"
-    left = f"zip_with({_block('u', 'blocks', 'b')}, {_block('v', 'blocks', 'b')}, (x, y) -> {cell})"
+    left = f"zip_with({_cells('b.u')}, {_cells('b.v')}, (x, y) -> {cell})"
     # null once a block keeps digests hidden; the blocks after it aren't computed
-    tried = f"aggregate(sequence(0L, blocks - 1), 0, (n, b) -> if(n is null, null, n + {_uncover(left, 'size')}))"
-    tried = _let("u", _marked(old, "size"), _let("v", _marked(new, "size"), _let("blocks", "shiftleft(1L, 2 * size)", tried)))
+    blocks = f"zip_with({_dealt(_marked(old, 'size'), 'size')}, {_dealt(_marked(new, 'size'), 'size')}, (u, v) -> struct(u, v))"
+    tried = f"aggregate({blocks}, 0, (n, b) -> if(n is null, null, n + {_uncover(left, 'size')}))"
     tries = f"aggregate(sequence(0, {LARGEST}), -1, (seen, size) -> if(seen >= 0, seen, coalesce({tried}, -1)))"
     return _let("found", tries, f"if(found < 0, size({old}) + size({new}), found)")
 
@@ -101,7 +108,7 @@ def likeness(old: str, new: str) -> str:
 def fingerprint(text: str) -> str:
     """SQL for the smallest sketch of a text in hexadecimal: 24 cells of 4, 16 and 8 digits."""
     cell = "concat(lpad(hex(c.count), 4, '0'), lpad(hex(c.digest), 16, '0'), lpad(hex(c.check), 8, '0'))"
-    return f"lower(array_join(transform({_let('u', _marked(_digests(text), '0'), _block('u', '1L', '0'))}, c -> {cell}), ''))"
+    return f"lower(array_join(transform({_cells(_marked(_digests(text), '0'))}, c -> {cell}), ''))"
 
 
 def compare_versions(versions: DataFrame, old: str, new: str) -> DataFrame:
