@@ -24,7 +24,7 @@ from tidemark.llm.common import join_small, store
 #: Shorter repeated runs stay.
 LEAST_WORDS = 50
 #: A word: characters between white space, or one character of a script that sets no spaces.
-_UNSPACED = r"\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}"
+_UNSPACED = r"฀-໿က-႟ក-៿぀-ヿ㐀-鿿豈-﫿\x{20000}-\x{3FFFF}"
 WORD = rf"[{_UNSPACED}]|[^\s{_UNSPACED}]+"
 
 
@@ -33,14 +33,20 @@ def _identity(key: str, text: str):
     return F.struct(F.col(key).alias("key"), F.xxhash64(text).alias("text"))
 
 
+def _words(line: Column) -> Column:
+    """Words of a line, at least one. Most lines are told by their single spaces, without a pattern."""
+    plain = (F.octet_length(line) == F.char_length(line)) & ~line.contains("  ") & ~line.contains("\t")
+    spaces = F.char_length(line) - F.char_length(F.replace(line, F.lit(" "), F.lit("")))
+    return F.when(plain, spaces + 1).otherwise(F.greatest(F.regexp_count(line, F.lit(WORD)), F.lit(1))).cast("long")
+
+
 def split_lines(documents: DataFrame, key: str, text: str) -> DataFrame:
     """doc, place (of all its lines), hash and words of every line that isn't blank."""
     lines = documents.where(F.col(key).isNotNull() & F.col(text).isNotNull()).select(
         _identity(key, text).alias("doc"), F.posexplode(F.split(text, "\n")).alias("place", "line")
     )
     line = F.trim("line")
-    lines = lines.where(line != "").select("doc", "place", F.xxhash64(line).alias("hash"), F.regexp_count(line, F.lit(WORD)).alias("words"))
-    return lines.withColumn("words", F.greatest("words", F.lit(1)).cast("long")).distinct()
+    return lines.where(line != "").select("doc", "place", F.xxhash64(line).alias("hash"), _words(line).alias("words")).distinct()
 
 
 def windows(lines: DataFrame, least_words: int) -> DataFrame:
