@@ -10,7 +10,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from tidemark.operators import activity, approx, attribution, paid_usage, paths, profiles, retention
+from tidemark.operators import activity, approx, attribution, changes, paid_usage, paths, profiles, retention
 from tidemark.plans import reports
 from tidemark.sources import tables
 
@@ -162,3 +162,24 @@ def test_paid_periods_join_until_the_balance_is_gone(spark):
     sessions = spark.createDataFrame([(7, dt.date.fromisoformat(d), m) for d, m in days], "user_id long, date date, session_length double")
     got = paid_usage.paying_user_engagement(sessions, ledger, "2024-12-31").orderBy("paid_from").collect()
     assert [(str(r.paid_from), str(r.paid_until), r.active_days, float(r.minutes)) for r in got] == [("2024-01-10", "2024-03-31", 2, 6.5), ("2024-06-01", "2024-12-31", 0, 0.0)]
+
+
+def test_changes_between_versions_of_a_table(spark):
+    pick = random.Random(4)
+
+    def version():
+        return {pick.choice([None, *range(300)]): (pick.choice([None, "", "a"]), pick.randrange(2)) for _ in range(200)}
+
+    old, new = version(), version()
+    new |= {k: v for k, v in old.items() if k is None or k % 3}
+    tables_ = [spark.createDataFrame([(k, *v) for k, v in rows.items()], "k long, a string, b int") for rows in (old, new)]
+    for (before, after), dfs in (((old, new), tables_), ((new, old), tables_[::-1]), ((old, old), tables_[:1] * 2)):
+        expected = {}
+        for k in before.keys() | after.keys():
+            if before.get(k) != after.get(k):
+                x, y = (side.get(k, (None, None)) for side in (before, after))
+                expected[k] = ("added" if k not in before else "removed" if k not in after else "changed", x[0], y[0], x[1], y[1])
+        assert {r.k: tuple(r)[1:] for r in changes.version_changes(*dfs, ["k"]).collect()} == expected
+    bags = [[pick.choice([(None, 1), (1, None), (2, 2)]) for _ in range(n)] for n in (9, 12)]
+    got = changes.row_changes(*[spark.createDataFrame(b, "x int, y int") for b in bags]).collect()
+    assert {tuple(r) for r in got} == {(*r, *(b.count(r) for b in bags)) for r in set(bags[0] + bags[1]) if bags[0].count(r) != bags[1].count(r)}

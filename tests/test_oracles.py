@@ -27,6 +27,7 @@ WRITERS = {
     "load_arr_ledger": jobs.load_arr_ledger,
     "monthly_active_users": jobs.monthly_active_users,
     "sessionize_events": jobs.sessionize_events,
+    "snapshot_changes": jobs.snapshot_changes,
 }
 
 

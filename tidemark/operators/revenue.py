@@ -388,3 +388,25 @@ def net_revenue_retention_by_plan(
         whole(F.col("expansion") + F.col("contraction") + F.col("churn")).alias("net_churn_arr"),
     ).where(F.col("month").between(F.lit(lo), F.lit(hi)))
     return out.withColumn("net_revenue_retention", _retention_pct("net_churn_arr", "starting_arr"))
+
+
+def arr_reconciliation(history: DataFrame, ledger: DataFrame) -> DataFrame:
+    """Expansion and contraction per subscriber and month in both revenue sources, and by how much they differ.
+
+    A source without rows for a subscriber and month has NULL there, which counts as 0 in
+    the difference. ``where("difference != 0").count()`` tells how many disagree.
+    """
+    zero = F.lit(0).cast("decimal(28,2)")
+    kind = canonical_name("activity_type")
+    booked = dedupe_ledger(ledger).where(kind.isin("expansion", "contraction")).select(
+        "subscriber_id", month_start("activity_date").alias("month"), F.col("activity_arr_movement").alias("ledger")
+    )
+    moved = history.select(
+        "subscriber_id",
+        month_start("activity_date").alias("month"),
+        (F.coalesce("expansion_arr", zero) + F.coalesce("contraction_arr", zero)).alias("history"),
+    )
+    both = booked.unionByName(moved, allowMissingColumns=True).groupBy("subscriber_id", "month")
+    sums = {f"{c}_arr": F.sum(c).cast("decimal(28,2)") for c in ("ledger", "history")}
+    difference = F.coalesce("ledger_arr", zero) - F.coalesce("history_arr", zero)
+    return both.agg(*[c.alias(n) for n, c in sums.items()]).withColumn("difference", difference.cast("decimal(28,2)"))

@@ -16,8 +16,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.functions import as_date
-from tidemark.operators import churn
+from tidemark.functions import as_date, ts_ntz_lit
+from tidemark.operators import changes, churn, engagement
 from tidemark.plans import reports
 from tidemark.plans.periods import ACTIVITY_COLUMNS, Inputs, every_report
 from tidemark.session import work_dir
@@ -67,6 +67,22 @@ def sessionize_events(spark: SparkSession, base: str, out_dir: str | None = None
     )
 
 
+def snapshot_changes(
+    spark: SparkSession, base: str, old: str = "2024-12-01", new: str = "2025-01-01", out_dir: str | None = None
+) -> DataFrame:
+    """How late arrivals restated the sessions table between two days.
+
+    Saves the table as it was known before ``old`` and before ``new`` as two versions, and
+    compares these. ``changes.version_changes`` does the same for any two saved versions.
+    """
+    root = os.path.join(_out(spark, out_dir, "snapshot_changes"), "sessions")
+    events, versions = tables.app_events(spark, base), []
+    for day in (old, new):
+        sessions = engagement.sessions(events.where(F.col("received_at") < ts_ntz_lit(day)), 30, reports.START)
+        versions.append(spark.read.parquet(commit_snapshot(sessions, root, (), {"received_before": day})["path"]))
+    return changes.version_changes(*versions, ["date", "user_id", "user_session_number"])
+
+
 def churn_risk_scores(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
     """Fit and save the churn model on the time before mid-2024 and score the weeks since.
 

@@ -444,3 +444,11 @@ def retention_survival(spark: SparkSession, base: str) -> DataFrame:
 
 def paying_user_engagement(spark: SparkSession, base: str) -> DataFrame:
     return paid_usage.paying_user_engagement(sessions_frame(spark, base), tables.arr_ledger(spark, base), END)
+
+
+def paid_conversion(spark: SparkSession, base: str) -> DataFrame:
+    return retention.paid_conversion(_users(spark, base), tables.arr_ledger(spark, base), START, END)
+
+
+def arr_reconciliation(spark: SparkSession, base: str) -> DataFrame:
+    return revenue.arr_reconciliation(tables.arr_history(spark, base), tables.arr_ledger(spark, base))
