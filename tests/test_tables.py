@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import random
 from decimal import Decimal
 
 from tests.golden import arr_ledger, events, ts
@@ -158,6 +159,29 @@ def test_streaming_counts_and_ingest(spark, tmp_path):
     assert len(ids) == len(set(ids)) == 11  # 12 rows arrive; the redelivered 5002 is stored once
 
 
+def test_streaming_carts_are_corrected_by_late_events(spark, tmp_path):
+    pick = random.Random(5)
+    start = dt.datetime(2024, 1, 1, 22, 0)
+    # made-up carts and purchases around two midnights, arriving in any order, some twice
+    names = ["add_to_cart", "purchase", "purchase ", "click"]
+    rows = [(pick.choice([1, 2, None]), str(start + dt.timedelta(minutes=15 * pick.randrange(180))), pick.choice(names), i) for i in range(160)]
+    rows = events(spark, rows + pick.sample(rows, 20)).collect()
+    pick.shuffle(rows)
+    landing, out, ck = (str(tmp_path / n) for n in ("in", "out", "ck"))
+    for n in range(4):
+        _land(spark, os.path.join(landing, str(n)), [rows[45 * n : 45 * n + 45]], APP_EVENTS_SCHEMA)
+        stream = sj.arrivals(spark, landing, APP_EVENTS_SCHEMA, 1)
+        sj.cart_conversion(stream, out, ck, {"availableNow": True}, compact_every=2).awaitTermination()
+        seen = {r.event_id: r for r in rows[: 45 * n + 45]}.values()
+        want = {}
+        for c in (r for r in seen if r.event_name == "add_to_cart"):
+            bought = [p.event_time for p in seen if p.event_name == "purchase" and p.user_id == c.user_id is not None
+                      and dt.timedelta() <= p.event_time - c.event_time <= dt.timedelta(hours=1)]
+            want[c.event_id] = (c.user_id, "web", c.event_time, min(bought, default=None))
+        got = sj.read_cart_conversion(spark, out).collect()
+        assert len(got) == len(want) and {r.event_id: tuple(r)[1:] for r in got} == want, n
+
+
 def test_streaming_ledger_ingest(spark, tmp_path):
     rows = [(1, 1, dt.date(2024, 1, 1), "new", Decimal("10.00"), ts("2024-01-01 01:00:00")),
             (2, 1, dt.date(2024, 1, 5), "Churn", Decimal("-10.00"), ts("2024-01-06 01:00:00")),

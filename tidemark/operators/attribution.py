@@ -1,4 +1,4 @@
-"""Which earlier event led to a later one."""
+"""Which earlier event led to a later one, and which later one followed."""
 
 from __future__ import annotations
 
@@ -54,3 +54,31 @@ def last_touch(
         F.when(recent, latest["event_time"]).alias("touch_time"),
         F.when(recent, latest["platform"]).alias("touch_platform"),
     )
+
+
+def first_follow_up(events: DataFrame, cause: str = "add_to_cart", effect: str = "purchase", within_minutes: int = 60) -> DataFrame:
+    """Every ``cause`` event with the time of its user's first ``effect`` event up to ``within_minutes`` later.
+
+    Both ends count. Events without a user, or without a follow-up in time, have NULL.
+    Users are cut into buckets of that length, so a follow-up lies in an event's own bucket
+    or the next one, whose first ``effect`` is looked up.
+
+    Columns: event_id, user_id, event_time, platform, follow_up_time.
+    """
+    keys = ["ukey", "anon", "bucket"]
+    rows = events.where(F.col("event_name").isin(cause, effect)).select(
+        "event_id",
+        F.coalesce("user_id", F.lit(0)).alias("ukey"),
+        F.col("user_id").isNull().alias("anon"),
+        "event_time",
+        "event_name",
+        "platform",
+        F.floor(epoch_seconds("event_time") / (60 * within_minutes)).alias("bucket"),
+        F.when((F.col("event_name") == effect) & F.col("user_id").isNotNull(), F.col("event_time")).alias("effect"),
+    )
+    onward = Window.partitionBy(*keys).orderBy("event_time").rangeBetween(Window.currentRow, Window.unboundedFollowing)
+    following = rows.where("effect is not null").groupBy("ukey", "anon", (F.col("bucket") - 1).alias("bucket")).agg(F.min("effect").alias("next"))
+    found = rows.withColumn("own", F.min("effect").over(onward)).where(F.col("event_name") == cause).join(following, keys, "left")
+    first = F.coalesce("own", "next")
+    in_time = first <= F.col("event_time") + F.expr(f"INTERVAL '{within_minutes}' MINUTE")
+    return found.select("event_id", F.when(~F.col("anon"), F.col("ukey")).alias("user_id"), "event_time", "platform", F.when(in_time, first).alias("follow_up_time"))

@@ -416,6 +416,14 @@ def purchase_last_touch(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
+def cart_conversion(spark: SparkSession, base: str) -> DataFrame:
+    columns = {c: F.col(c) for c in ("user_id", "event_time", "event_name", "platform")}
+    carts = attribution.first_follow_up(loaders.first_deliveries(_events(spark, base), START, END, **columns))
+    return carts.select(
+        "event_id", "user_id", "platform", F.col("event_time").alias("carted_at"), F.col("follow_up_time").alias("purchased_at")
+    )
+
+
 def frequent_event_paths(spark: SparkSession, base: str) -> DataFrame:
     return paths.frequent_paths(paths.event_triples(_events(spark, base), 30, START))
 

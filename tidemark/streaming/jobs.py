@@ -27,7 +27,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from tidemark.functions import as_date, date_lit, epoch_seconds, is_target, ts_ntz_lit
-from tidemark.operators import activity, engagement, outliers
+from tidemark.operators import activity, attribution, engagement, outliers
 from tidemark.sources import loaders
 from tidemark.sources.store import commit_snapshot, read_snapshot
 from tidemark.streaming.changelog import append_changes, compact, current, read_changes
@@ -243,6 +243,58 @@ def rolling_active_users(
     return _run(pairs, sink, checkpoint, trigger)
 
 
+# --- carts -------------------------------------------------------------------
+
+
+def cart_conversion(
+    stream: DataFrame,
+    out_dir: str,
+    checkpoint: str,
+    trigger: Trigger,
+    within_minutes: int = 60,
+    start="2022-01-01",
+    end="2024-12-31",
+    compact_every: int = 50,
+) -> StreamingQuery:
+    """Keep a table of filled carts current that tells when their user bought, if within the time given.
+
+    Arriving cart and purchase events are added to a store partitioned by date, each
+    event once. A cart can only change with its user's events of its own or the next
+    day. So each micro-batch looks at its users' carts on its dates and the days before
+    them, and upserts these. A late event corrects carts however late it comes.
+    """
+    store = os.path.join(out_dir, "cart_events")
+    table = os.path.join(out_dir, "cart_conversion")
+    day = dt.timedelta(days=1)
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        columns = {c: F.col(c) for c in ("user_id", "event_time", "event_date", "event_name", "platform")}
+        rows = loaders.first_deliveries(batch, start, end, **columns).where(F.col("event_name").isin("add_to_cart", "purchase"))
+        dates = {r[0] for r in rows.select("event_date").distinct().collect()}
+        if not dates:
+            return
+        _maybe_compact(spark, table, ["event_id"], batch_id, compact_every)
+        stored = _read_or_none(spark, store, F.col("event_date").isin(list(dates)))
+        new = rows if stored is None else rows.join(stored.select("event_date", "event_id"), ["event_date", "event_id"], "left_anti")
+        new.select("event_id", *columns).write.mode("append").partitionBy("event_date").parquet(store)
+        # read from the store, which also holds the batch's rows if it is run again
+        carts_on = dates | {d - day for d in dates}
+        known = spark.read.parquet(store).where(F.col("event_date").isin(list(carts_on | {d + day for d in carts_on})))
+        users = rows.where("user_id is not null").select("user_id").distinct()
+        anonymous = known.where("user_id is null").join(rows.select("event_id"), "event_id", "left_semi")
+        known = known.join(users, "user_id", "left_semi").unionByName(anonymous)
+        carts = attribution.first_follow_up(known, within_minutes=within_minutes)
+        append_changes(carts.where(F.to_date("event_time").isin(list(carts_on))), table, batch_id)
+
+    return _run(stream, sink, checkpoint, trigger)
+
+
+def read_cart_conversion(spark: SparkSession, out_dir: str) -> DataFrame:
+    rows = current(spark, os.path.join(out_dir, "cart_conversion"), ["event_id"])
+    return rows.select("event_id", "user_id", "platform", F.col("event_time").alias("carted_at"), F.col("follow_up_time").alias("purchased_at"))
+
+
 # --- volume alerts -----------------------------------------------------------
 
 
