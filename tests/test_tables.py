@@ -224,3 +224,15 @@ def test_rerunning_the_event_load_gives_the_same_table(spark, small_dir, tmp_pat
     assert latest_commit(spark, second["events_table"])["version"] == 2
     assert rows_1 == rows_2 and first["rows_written"] == second["rows_written"] == len(rows_1)
     assert len({r[0] for r in rows_1}) == len(rows_1)
+
+
+def test_load_counts_are_kept_with_the_committed_tables(spark, small_dir, tmp_path):
+    from tidemark.plans import jobs
+
+    for load, table, raw in ((jobs.load_events, "events", "app_events"), (jobs.load_arr_ledger, "arr_ledger_clean", "arr_ledger")):
+        rows = load(spark, small_dir, str(tmp_path)).count()
+        info = latest_commit(spark, str(tmp_path / table))["info"]
+        quarantined = read_snapshot(spark, str(tmp_path / table.replace("_clean", "")) + "_quarantine").count()
+        read = spark.read.parquet(f"{small_dir}/{raw}.parquet").count()
+        assert (info["rows_read"], info["rows_written"], info["rows_quarantined"]) == (read, rows, quarantined)
+        assert info["rows_repeated"] == read - rows - quarantined > 0

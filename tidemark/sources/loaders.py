@@ -73,26 +73,23 @@ def split_events(raw: DataFrame, start: str | dt.date, end: str | dt.date) -> tu
 def load_events(raw: DataFrame, out_dir: str, start="2022-01-01", end="2024-12-31") -> dict:
     """Validate, deduplicate and write the events table partitioned by event_date.
 
-    Writes ``out_dir/events`` and ``out_dir/events_quarantine`` and returns
-    counts of rows read, repeated and quarantined.
+    Writes ``out_dir/events`` and ``out_dir/events_quarantine``. The counts of rows read,
+    written, repeated and quarantined are kept in both commit entries and returned.
     """
-    spark = raw.sparkSession
+    bad = event_reject_reason(start, end).isNotNull()
+    counts = raw.agg(
+        F.count("*").alias("rows_read"),
+        F.count_distinct(F.when(~bad, F.col("event_id"))).alias("rows_written"),
+        F.count(F.when(bad, 1)).alias("rows_quarantined"),
+    ).first().asDict()
+    counts["rows_repeated"] = counts["rows_read"] - counts["rows_written"] - counts["rows_quarantined"]
     valid, invalid = split_events(raw, start, end)
     events_root = os.path.join(out_dir, "events")
     quarantine_root = os.path.join(out_dir, "events_quarantine")
-    commit_snapshot(valid, events_root, ["event_date"], {"job": "load_events"})
-    commit_snapshot(invalid, quarantine_root, (), {"job": "load_events"})
-    read = raw.count()
-    written = read_snapshot(spark, events_root).count()
-    quarantined = read_snapshot(spark, quarantine_root).count()
-    return {
-        "rows_read": read,
-        "rows_written": written,
-        "rows_quarantined": quarantined,
-        "rows_repeated": read - written - quarantined,
-        "events_table": events_root,
-        "quarantine_table": quarantine_root,
-    }
+    info = {"job": "load_events", **counts}
+    commit_snapshot(valid, events_root, ["event_date"], info)
+    commit_snapshot(invalid, quarantine_root, (), info)
+    return {**counts, "events_table": events_root, "quarantine_table": quarantine_root}
 
 
 def merge_users(stored: DataFrame | None, batch: DataFrame) -> DataFrame:
@@ -139,24 +136,27 @@ def split_ledger(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def load_arr_ledger(raw: DataFrame, out_dir: str) -> dict:
-    """Write the clean ARR ledger and its quarantine; return the load counts."""
-    spark = raw.sparkSession
+    """Write the clean ARR ledger and its quarantine.
+
+    The load counts are kept in both commit entries and returned.
+    """
     good, bad = split_ledger(raw)
-    ledger_root = os.path.join(out_dir, "arr_ledger_clean")
-    quarantine_root = os.path.join(out_dir, "arr_ledger_quarantine")
-    commit_snapshot(good, ledger_root, (), {"job": "load_arr_ledger"})
-    commit_snapshot(bad, quarantine_root, (), {"job": "load_arr_ledger"})
     stats = raw.agg(
         F.count("*").alias("read"),
         F.count_distinct("activity_id").alias("ids"),
         F.count(F.when(F.col("activity_type") != F.lower(F.trim("activity_type")), 1)).alias("cleaned"),
     ).first()
-    return {
+    quarantined = bad.count()
+    counts = {
         "rows_read": stats["read"],
         "rows_repeated": stats["read"] - stats["ids"],
         "rows_cleaned": stats["cleaned"],
-        "rows_quarantined": read_snapshot(spark, quarantine_root).count(),
-        "rows_written": read_snapshot(spark, ledger_root).count(),
-        "ledger_table": ledger_root,
-        "quarantine_table": quarantine_root,
+        "rows_quarantined": quarantined,
+        "rows_written": stats["ids"] - quarantined,
     }
+    ledger_root = os.path.join(out_dir, "arr_ledger_clean")
+    quarantine_root = os.path.join(out_dir, "arr_ledger_quarantine")
+    info = {"job": "load_arr_ledger", **counts}
+    commit_snapshot(good, ledger_root, (), info)
+    commit_snapshot(bad, quarantine_root, (), info)
+    return {**counts, "ledger_table": ledger_root, "quarantine_table": quarantine_root}
