@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import hashlib
+import math
 import os
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -258,6 +260,42 @@ def test_scores_learn_from_the_training_texts(spark, docs):
         assert (loss[0] - loss[1]) / 0.02 == pytest.approx(float(slope[part][at]), rel=0.05)
 
 
+def test_single_word_scores_match_brute_force(spark, docs):
+    texts = [(r.doc_id, r.text) for r in docs.select("doc_id", "text").collect()]
+    count = Counter(w for i, t in texts if i not in (3, 7) for w in [*tokens(t), None])
+    size = sum(count.values())
+    got = scoring.score(docs, ~F.col("doc_id").isin(3, 7), TOKENIZER).collect()
+    assert len(got) == len(texts) and {r.train_tokens for r in got} == {size}
+    expected = {}
+    for i, t in texts:
+        found = [*tokens(t), None]
+        chance = sum(math.log10((count[w] + 0.5) / (size + 0.5 * (len(count) + 1))) for w in found)
+        expected[i] = (len(found), sum(w in count for w in found), pytest.approx(chance, rel=1e-9))
+    assert all((r.n_tokens, r.n_known, r.base_score) == expected[r.doc_id] for r in got)
+
+
+def test_overlapping_windows_score_every_token_once():
+    pick = np.random.default_rng(5)
+    weights = scoring.initial(pick.integers(0, 50, (scoring.CLASSES, scoring.CLASSES)))
+    weights[5] = pick.standard_normal(weights[5].shape).astype(np.float32)
+    single = pick.standard_normal(scoring.CLASSES).astype(np.float32)
+    texts = [pick.integers(0, scoring.CLASSES, n).astype(np.uint8) for n in (2, 3, 16, 17, 18, 29, 30, 500)]
+    for text, got in zip(texts, scoring.score_classes(texts, weights, single)):
+        expected, begin = 0.0, 0
+        for place in range(1, len(text)):
+            if place > begin + scoring.WINDOW:
+                begin += scoring.WINDOW - scoring.CONTEXT
+            expected += scoring.log_chances(weights, text[None, begin : place + 1])[0, -1] - single[text[place]]
+        assert got == pytest.approx(expected, abs=0.01)
+
+
+def test_subwords_with_like_neighbours_share_a_class():
+    near = np.zeros((6, 4))
+    near[[0, 2, 4], :2], near[[1, 3, 5], 2:] = 50, 50
+    classes = scoring.like_neighbours(near, np.array([0, 1, 0, 0, 1, 1]))
+    assert len(set(classes[::2])) == len(set(classes[1::2])) == 1 and classes[0] != classes[1]
+
+
 def test_training_reads_every_subword_once(spark):
     pick = np.random.default_rng(3)
     texts = [pick.integers(0, scoring.CLASSES, n).astype(np.uint8) for n in (2, 16, 17, 18, 33, 5000, *range(2, 700))]
