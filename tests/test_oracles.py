@@ -28,6 +28,7 @@ WRITERS = {
     "monthly_active_users": jobs.monthly_active_users,
     "sessionize_events": jobs.sessionize_events,
     "snapshot_changes": jobs.snapshot_changes,
+    "forget_users": jobs.forget_users_of_country,
 }
 
 

@@ -17,11 +17,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions import as_date, ts_ntz_lit
-from tidemark.operators import changes, churn, engagement
+from tidemark.operators import changes, churn, engagement, forecast
 from tidemark.plans import reports
 from tidemark.plans.periods import ACTIVITY_COLUMNS, Inputs, every_report
 from tidemark.session import work_dir
-from tidemark.sources import loaders, tables
+from tidemark.sources import erasure, loaders, tables
 from tidemark.sources.store import commit_snapshot, read_snapshot
 
 
@@ -94,6 +94,50 @@ def churn_risk_scores(spark: SparkSession, base: str, out_dir: str | None = None
     return churn.score(events, users, model, "2024-07-01", "2024-12-23")
 
 
+def forget_users_of_country(
+    spark: SparkSession, base: str, country: str = "SE", out_dir: str | None = None
+) -> DataFrame:
+    """Load the events, users and sessions tables and forget the users of one country in them.
+
+    For example when the product leaves a market. Returns the events table afterwards;
+    ``erasure.forget_users`` does the same for any list of users in tables that exist, and
+    returns what it changed.
+    """
+    out = _out(spark, out_dir, "forget_users")
+    load_events(spark, base, out)
+    load_users(spark, base, out)
+    sessionize_events(spark, base, out)
+    users = tables.app_users(spark, base).where(F.col("country") == country)
+    erasure.forget_users(users, tables.app_events(spark, base), out)
+    return read_snapshot(spark, os.path.join(out, "events")).select(*loaders.EVENT_COLUMNS)
+
+
+def active_users_forecast(
+    spark: SparkSession,
+    base: str,
+    start: str | dt.date = "2024-01-01",
+    end: str | dt.date = "2024-12-02",
+    out_dir: str | None = None,
+) -> DataFrame:
+    """Forecast daily active users per platform for four weeks, and compare past forecasts with the truth.
+
+    Forecasts are made for every Monday from ``start`` to ``end`` and for the day after the
+    latest data, whose outcome isn't known yet. All are saved as the table
+    active_users_forecast; those of the Mondays are returned.
+    """
+    out = _out(spark, out_dir, "active_users_forecast")
+    commit_snapshot(reports.dau_by_platform(spark, base), os.path.join(out, "dau_by_platform"))
+    daily = read_snapshot(spark, os.path.join(out, "dau_by_platform"))
+    latest = daily.agg(F.max("date")).first()[0]
+    start, end = as_date(start), as_date(end)
+    mondays = [d for d in (start + dt.timedelta(days=i) for i in range((end - start).days + 1)) if d.weekday() == 0]
+    coming = [latest + dt.timedelta(days=1)] if latest else []
+    forecasts = forecast.with_outcome(forecast.forecast_daily(daily, mondays + coming), daily, latest)
+    root = os.path.join(out, "active_users_forecast")
+    commit_snapshot(forecasts, root, (), {"job": "active_users_forecast", "latest": latest})
+    return read_snapshot(spark, root).where(F.col("forecast_date").isin(mondays))
+
+
 # Headline metrics of a period: the first column of each is its period, the last its value.
 HEADLINE_METRICS = [
     "daily_active_users",
