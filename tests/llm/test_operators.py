@@ -49,9 +49,11 @@ def test_archives_round_trip_and_share_payloads(spark):
     assert warc.archive_pages(spark.createDataFrame([], "page_id long, url string, html string")).count() == 0
 
 
-def test_benchmark_passages_match_brute_force(spark, docs):
+@pytest.mark.parametrize("block_bytes", [decontaminate.BLOCK_BYTES, 200])
+def test_benchmark_passages_match_brute_force(spark, docs, block_bytes):
     items = [("a", PASSAGE), ("b", "HI"), ("c", None), (None, "lorem ipsum"), ("a", "quam sed")]
-    found = rows_of(decontaminate.find_benchmark(docs, spark.createDataFrame(items, "item_id string, text string")), "n_words", "n_hit", "items")
+    benchmark = spark.createDataFrame(items, "item_id string, text string")
+    found = rows_of(decontaminate.find_benchmark(docs, benchmark, block_bytes=block_bytes), "n_words", "n_hit", "items")
     for doc, text in rows_of(docs, "text").items():
         text, hit, ids = words(text), set(), set()
         for item, passage in items:
@@ -67,6 +69,29 @@ def test_benchmark_passages_match_brute_force(spark, docs):
         assert found[doc] == (len(text), len(hit), sorted(ids)), doc
 
 
+def test_search_finds_every_window():
+    # Few different words, so that windows repeat within and between items and most positions need a comparison.
+    pick = random.Random(5)
+    items = [(f"i{i}", " ".join(pick.choice("ab") for _ in range(pick.choice([1, 2, 3, 5, 40])))) for i in range(30)]
+    for size in (0, 1, 7, 300):
+        text = [pick.choice([b"a", b"b"]) for _ in range(size)]
+        for search in decontaminate.searches(items, 7):
+            n, expected = search.length, {}
+            for name, item in items:
+                item = words(item)
+                if min(7, len(item)) == n:
+                    for at in range(size - n + 1):
+                        if any(item[i : i + n] == text[at : at + n] for i in range(len(item) - n + 1)):
+                            expected.setdefault(at, set()).add(name)
+            assert {at: search.items({window}) for at, window in search.find(text)} == expected
+
+
+def test_empty_benchmark_and_documents(spark, docs):
+    benchmark = spark.createDataFrame([("a", PASSAGE)], "item_id string, text string")
+    assert decontaminate.decontaminate(docs, benchmark.limit(0)).count() == docs.count()
+    assert decontaminate.decontaminate(docs.limit(0), benchmark).count() == 0
+
+
 def test_simhash_groups_match_all_pairs(spark, docs):
     pick = random.Random(3)
     near = [(100 + i, " ".join(["same"] * 40 + [pick.choice("abc") for _ in range(i % 4)])) for i in range(60)]
