@@ -159,6 +159,19 @@ def test_streaming_counts_and_ingest(spark, tmp_path):
     assert len(ids) == len(set(ids)) == 11  # 12 rows arrive; the redelivered 5002 is stored once
 
 
+def test_streaming_rolling_users_write_few_files(spark, tmp_path):
+    days = [dt.datetime(2024, 1, 1, 12) + dt.timedelta(days=n) for n in range(50)]
+    rows = events(spark, [(user, str(day), "click", 100 * n + user) for n, day in enumerate(days) for user in range(1, 13)]).collect()
+    landing, out = str(tmp_path / "in"), tmp_path / "out"
+    _land(spark, landing, [rows], APP_EVENTS_SCHEMA)
+    stream = sj.arrivals(spark, landing, APP_EVENTS_SCHEMA, 1)
+    sj.rolling_active_users(stream, str(out), str(tmp_path / "ck"), {"availableNow": True}).awaitTermination()
+    got = {r.date: r.rolling_mau_30_days for r in sj.read_upserted(spark, str(out), "rolling_active_users", ["date"]).collect()}
+    assert got == {day.date(): 12 for day in days}
+    # two months, and one file for each core at most, not one for each task and day
+    assert len(list((out / "user_days").rglob("*.parquet"))) <= 2 * spark.sparkContext.defaultParallelism
+
+
 def test_streaming_carts_are_corrected_by_late_events(spark, tmp_path):
     pick = random.Random(5)
     start = dt.datetime(2024, 1, 1, 22, 0)
