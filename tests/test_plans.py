@@ -69,8 +69,8 @@ def test_gap_rows_deduplicate_on_the_flags_partitioning(spark, small_dir, name):
     df.collect()
     final = _plan(df).split("Initial Plan")[0]
     shuffles = [line.strip() for line in final.splitlines() if "Exchange hashpartitioning" in line]
-    # Events and bucket summaries shuffle on the user key; the distinct
-    # reuses that partitioning instead of shuffling every output column.
+    # Events and bucket summaries shuffle on the user key; copies are left
+    # out there instead of shuffling every output column.
     assert shuffles and all("hashpartitioning(ukey#" in line for line in shuffles), shuffles
 
 
@@ -78,3 +78,11 @@ def test_gap_rows_deduplicate_on_the_flags_partitioning(spark, small_dir, name):
 def test_event_log_is_read_as_often_as_needed(spark, small_dir, name, scans):
     plan = getattr(reports, name)(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
     assert len([line for line in plan.splitlines() if "FileScan" in line and "app_events" in line]) == scans
+
+
+@pytest.mark.parametrize("name", ["session_numbers"])
+def test_event_rows_are_sorted_once_and_not_kept_in_a_table(spark, small_dir, name):
+    plan = getattr(reports, name)(spark, small_dir)._jdf.queryExecution().sparkPlan().toString()
+    aggregates = [line for line in plan.splitlines() if "Aggregate(" in line]
+    # one row for each user and hour is small, one for each event isn't
+    assert aggregates and not [line for line in aggregates if "name#" in line], aggregates
