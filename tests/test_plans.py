@@ -6,6 +6,8 @@ from __future__ import annotations
 
 import pytest
 
+from tests.golden import events
+from tidemark.operators import engagement
 from tidemark.plans import reports
 
 REPORTS = [
@@ -80,9 +82,17 @@ def test_event_log_is_read_as_often_as_needed(spark, small_dir, name, scans):
     assert len([line for line in plan.splitlines() if "FileScan" in line and "app_events" in line]) == scans
 
 
-@pytest.mark.parametrize("name", ["session_numbers"])
+@pytest.mark.parametrize("name", ["event_gaps", "session_numbers"])
 def test_event_rows_are_sorted_once_and_not_kept_in_a_table(spark, small_dir, name):
     plan = getattr(reports, name)(spark, small_dir)._jdf.queryExecution().sparkPlan().toString()
     aggregates = [line for line in plan.splitlines() if "Aggregate(" in line]
     # one row for each user and hour is small, one for each event isn't
     assert aggregates and not [line for line in aggregates if "name#" in line], aggregates
+
+
+def test_copies_of_events_add_one_row_without_a_gap(spark):
+    # made-up events: three copies after a gap, then two names at one time, of which one has copies
+    rows = [(1, "2024-01-01 10:00:00", "click")] * 3 + [(1, "2024-01-01 10:05:00", n) for n in ("click", "view", "view", "view")]
+    got = engagement.event_gaps(events(spark, rows)).collect()
+    found = sorted((r.time.minute, r.name, -1 if r.mins_since_last_event is None else float(r.mins_since_last_event)) for r in got)
+    assert found == [(0, "click", -1), (0, "click", 0), (5, "click", 5), (5, "view", 0)]
