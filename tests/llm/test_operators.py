@@ -314,6 +314,26 @@ def test_overlapping_windows_score_every_token_once():
         assert got == pytest.approx(expected, abs=0.01)
 
 
+def test_scores_cover_every_subword(spark):
+    # the last two texts consist of new words that begin alike
+    rows = [(i, "in-out up " * 40) for i in range(8)] + [(8, "in-out-in-out " * 9), (9, "in-zebra-fish " * 9)]
+    got = rows_of(scoring.score(spark.createDataFrame(rows, "doc_id long, text string"), F.col("doc_id") < 8, TOKENIZER), "base_score", "score")
+    assert got[8][0] == pytest.approx(got[9][0]) and got[8][1] > got[9][1] + 20
+
+
+def test_chances_of_a_class_add_up_after_any_subword():
+    pick = np.random.default_rng(4)
+    size = 500
+    classes, ids = pick.integers(0, scoring.CLASSES, size + 1).astype(np.uint8), (pick.random(9000) ** 3 * size).astype(np.uint16)
+    counts = np.bincount(ids, minlength=size + 1)
+    pairs, n = np.unique(scoring.pair_numbers(ids, size), return_counts=True)
+    known = scoring.Followers(classes, counts, pairs[n > 1], n[n > 1])
+    share = np.bincount(classes, counts + 0.5) / (counts + 0.5).sum()
+    for first in (0, 3, size):
+        chances = np.exp([known.log_chance(np.array([first, i], np.uint16)) for i in range(size + 1)])
+        assert np.bincount(classes, chances) == pytest.approx(share, rel=1e-4)
+
+
 def test_subwords_with_like_neighbours_share_a_class():
     near = np.zeros((6, 4))
     near[[0, 2, 4], :2], near[[1, 3, 5], 2:] = 50, 50
