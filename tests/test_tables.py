@@ -136,6 +136,21 @@ def test_streaming_sessions_equal_the_batch_job_after_every_batch(spark, tmp_pat
     assert run() == got
 
 
+def test_streaming_sessions_store_few_rows_of_a_busy_user(spark, tmp_path):
+    # a made-up robot clicks every ten seconds over midnight, and a late click joins its two sessions
+    start = dt.datetime(2024, 1, 31, 22, 50)
+    times = [start + dt.timedelta(seconds=10 * n) for n in range(900) if not 300 <= n < 490]
+    rows = events(spark, [(1, str(at), "click", n) for n, at in enumerate([*times, start + dt.timedelta(seconds=3900)])]).collect()
+    landing, out, ck = (str(tmp_path / n) for n in ("in", "out", "ck"))
+    for n, batch in enumerate((rows[:-1], rows[-1:])):
+        _land(spark, os.path.join(landing, str(n)), [batch], APP_EVENTS_SCHEMA)
+        stream = sj.arrivals(spark, landing, APP_EVENTS_SCHEMA, 1)
+        sj.sessions(stream, out, ck, {"availableNow": True}).awaitTermination()
+        got = sorted((r.date.day, r.user_session_number) for r in sj.read_sessions(spark, out).collect())
+        assert got == [[(1, 2), (31, 1)], [(1, 1), (31, 1)]][n]
+    assert spark.read.parquet(os.path.join(out, "session_events")).count() <= 8  # not one for each event
+
+
 def test_streaming_volume_alerts_before_the_first_counted_event(spark, tmp_path):
     landing = str(tmp_path / "in")
     _land(spark, landing, [[events(spark, [(1, "2021-06-01 10:00:00", "click", 1)]).collect()[0]]], APP_EVENTS_SCHEMA)
