@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
+
 from tests.golden import ts
 from tidemark.sources import erasure, loaders
 from tidemark.sources.store import commit_snapshot, read_snapshot
@@ -39,7 +41,9 @@ def _report(df):
     return {r.table: (r.rows_changed, r.version, r.replaced_path is not None) for r in df.collect()}
 
 
-def test_forget_users(spark, tmp_path):
+@pytest.mark.parametrize("keys", [0, 1, 1000])  # join by a shuffle, in part, or where the rows are
+def test_forget_users(spark, tmp_path, monkeypatch, keys):
+    monkeypatch.setattr(erasure, "BROADCAST_KEYS", keys)
     out = str(tmp_path)
     raw = _tables(spark, out)
     listed = spark.createDataFrame([(5,), (5,), (7,), (99,), (None,)], "user_id long")

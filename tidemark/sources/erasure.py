@@ -20,6 +20,9 @@ PERSONAL_COLUMNS = ("user_id", "properties")
 BLANKED = {"events": ["event_date"], "events_quarantine": []}
 DROPPED = {"users": [], "sessions": ["date"]}
 
+#: So many users or events (about 100 MB in memory) are sent to every executor; more are joined by a shuffle.
+BROADCAST_KEYS = 2_000_000
+
 REPORT_SCHEMA = "table string, rows_changed bigint, version bigint, replaced_path string"
 
 
@@ -28,6 +31,15 @@ def personal_events(deliveries: DataFrame, listed: DataFrame) -> DataFrame:
     return deliveries.join(listed, "user_id", "left_semi").where("event_id is not null").select("event_id").distinct()
 
 
+def _sendable(keys: DataFrame) -> tuple[DataFrame, bool]:
+    """``keys``, marked to be sent to every executor if they are few enough, and whether they are.
+
+    Joins with them then leave the rows of a stored table where they are.
+    """
+    few = keys.count() <= BROADCAST_KEYS
+    return (F.broadcast(keys) if few else keys), few
+
+
 def forget_users(users: DataFrame, deliveries: DataFrame, out_dir: str) -> DataFrame:
     """Forget the users in column user_id of ``users`` in the tables under ``out_dir``.
 
@@ -38,10 +50,10 @@ def forget_users(users: DataFrame, deliveries: DataFrame, out_dir: str) -> DataF
     changed, current version and the path of the version replaced (null if none was).
     """
     spark = users.sparkSession
-    listed = users.select("user_id").where("user_id is not null").distinct()
-    events = personal_events(deliveries, listed).withColumn("by_event", F.lit(True))
-    by_user = listed.withColumn("by_user", F.lit(True))
-    report = []
+    listed = users.select("user_id").where("user_id is not null").distinct().persist()
+    events = personal_events(deliveries, listed)
+    by_user, in_place = _sendable(listed.withColumn("by_user", F.lit(True)))
+    held, report = [listed], []
     for table, partition in {**BLANKED, **DROPPED}.items():
         root = os.path.join(out_dir, table)
         before = latest_commit(spark, root)
@@ -50,8 +62,15 @@ def forget_users(users: DataFrame, deliveries: DataFrame, out_dir: str) -> DataF
         stored = read_snapshot(spark, root)
         found = stored.join(by_user, "user_id", "left")
         personal = F.col("by_user").isNotNull()
+        stays = in_place
         if table in BLANKED:
-            found = found.join(events, "event_id", "left")
+            # Few rows are personal only because another delivery names the user, so whole rows
+            # needn't be moved to find them.
+            others = found.where(~personal).select("event_id").join(events, "event_id", "left_semi").distinct().persist()
+            held.append(others)
+            by_event, few = _sendable(others.withColumn("by_event", F.lit(True)))
+            stays = in_place and few
+            found = found.join(by_event, "event_id", "left")
             personal = personal | F.col("by_event").isNotNull()
             holds_data = F.coalesce(*[F.col(c).cast("string") for c in PERSONAL_COLUMNS]).isNotNull()
             changed = found.where(personal & holds_data).count()
@@ -64,11 +83,13 @@ def forget_users(users: DataFrame, deliveries: DataFrame, out_dir: str) -> DataF
             kept = found.where(~personal).select(*stored.columns)
         if changed:
             info = {**before["info"], "forget_users": {"rows_changed": changed}}
-            after = commit_snapshot(kept, root, partition, info)
+            after = commit_snapshot(kept, root, partition, info, rebalance=not stays)
             left = spark.read.schema(stored.schema).parquet(after["path"]).join(listed, "user_id", "left_semi")
             if not left.isEmpty():
                 raise RuntimeError(f"{table} still names users who were to be forgotten")
             report.append((table, changed, after["version"], before["path"]))
         else:
             report.append((table, 0, before["version"], None))
+    for keys in held:
+        keys.unpersist()
     return spark.createDataFrame(report, REPORT_SCHEMA)
