@@ -151,6 +151,17 @@ def test_streaming_sessions_store_few_rows_of_a_busy_user(spark, tmp_path):
     assert spark.read.parquet(os.path.join(out, "session_events")).count() <= 8  # not one for each event
 
 
+def test_streaming_sessions_count_every_delivery_like_the_batch_job(spark, tmp_path):
+    # made-up event 7 is delivered again with its user filled in
+    rows = events(spark, [(None, "2024-01-01 10:00:00", "click", 7), (4, "2024-01-01 10:00:00", "click", 7)]).collect()
+    landing, out = str(tmp_path / "in"), str(tmp_path / "out")
+    _land(spark, landing, [rows], APP_EVENTS_SCHEMA)
+    stream = sj.arrivals(spark, landing, APP_EVENTS_SCHEMA, 1)
+    sj.sessions(stream, out, str(tmp_path / "ck"), {"availableNow": True}).awaitTermination()
+    want = engagement.sessions(spark.createDataFrame(rows, APP_EVENTS_SCHEMA), 30, "2022-01-01").collect()
+    assert len(want) == 2 and sorted(map(str, sj.read_sessions(spark, out).collect())) == sorted(map(str, want))
+
+
 def test_streaming_volume_alerts_before_the_first_counted_event(spark, tmp_path):
     landing = str(tmp_path / "in")
     _land(spark, landing, [[events(spark, [(1, "2021-06-01 10:00:00", "click", 1)]).collect()[0]]], APP_EVENTS_SCHEMA)

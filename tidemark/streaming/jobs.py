@@ -94,12 +94,16 @@ def _append(rows: DataFrame, root: str, column: str) -> None:
     rows.repartition(column).write.mode("append").partitionBy(column).parquet(root)
 
 
+def _dealt(rows: DataFrame, month: str) -> DataFrame:
+    """Rows dealt out so that each month is written to as many files as there are cores, at most."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(month, F.pmod(F.xxhash64(*rows.columns), F.lit(cores)))
+
+
 def _append_by_month(rows: DataFrame, root: str) -> None:
     """Append rows to a store with one folder for each month of event_date and as many files in it as there are cores."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    rows = rows.withColumn("event_month", F.trunc("event_date", "month"))
-    share = F.pmod(F.xxhash64(*rows.columns), F.lit(cores))
-    rows.repartition("event_month", share).write.mode("append").partitionBy("event_month").parquet(root)
+    rows = _dealt(rows.withColumn("event_month", F.trunc("event_date", "month")), "event_month")
+    rows.write.mode("append").partitionBy("event_month").parquet(root)
 
 
 def _read_months(spark: SparkSession, root: str, dates: Iterable[dt.date]) -> DataFrame | None:
@@ -471,7 +475,7 @@ def sessions(
         found = found.drop("event_month").join(users, _USER).where(F.col("event_date") >= F.col("cut"))
         rows = engagement.sessions_from_stretches(found, timeout_minutes).withColumn("month", F.trunc("date", "month"))
         try:
-            append_changes(rows, table, batch_id, ["month"])
+            append_changes(_dealt(rows, "month"), table, batch_id, ["month"])
         finally:
             if known is not None:
                 known.unpersist()
