@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import datetime as dt
+from dataclasses import replace
 
 from pyspark.sql import functions as F
 
 from tests import golden
-from tidemark.operators import churn, funnel, retention
+from tidemark.operators import churn, engagement, funnel, outliers, retention
 from tidemark.plans import jobs, reports
 from tidemark.plans.compare import diff, spark_frame
 from tidemark.plans.periods import Inputs, every_report
@@ -25,6 +26,35 @@ def test_nightly_refresh_saves_every_report(spark, small_dir, tmp_path):
         assert not diff(spark_frame(spark.read.parquet(saved[name].path)), expected), name
 
 
+def test_reports_share_tables_instead_of_the_log(spark, odd_dir):
+    raw = Inputs.read(spark, odd_dir, reports.START, reports.END)
+    numbered = engagement.numbered_events(raw.events, 30, reports.START)
+    shared = replace(
+        raw,
+        events=None,  # a report that reads the log itself fails here
+        counts=outliers.event_counts(raw.events),
+        numbered=numbered,
+        platform_sessions=engagement.sessions_with_platform(numbered),
+    )
+    found = every_report(shared, reports.START, reports.END, reports.TARGETS)
+    del found["late_arrival_profile"]  # needs the arrival of each event
+    built = {name: report() for name, report in found.items()}
+    whole = every_report(raw, reports.START, reports.END, reports.TARGETS)
+    for name in ("event_gaps", "sessions_by_platform", "purchase_funnel", "volume_alerts_by_event_name",
+                 "volume_alert_drivers", "event_name_profile"):
+        assert not diff(spark_frame(built[name]), spark_frame(whole[name]())), name
+
+
+def test_event_counts_count_an_event_once_however_grouped(spark):
+    rows = [(1, "a", "web"), (1, "a", "web"), (1, "b", "web"), (2, "a", "ios"), (None, "c", None)]
+    events = spark.createDataFrame(rows, "event_id long, event_name string, platform string")
+    events = events.withColumn("event_date", F.lit(dt.date(2024, 1, 1)))
+    counts = outliers.event_counts(events)
+    for by, expected in (([], {(2,)}), (["event_name"], {("a", 2), ("b", 1), ("c", 0)})):
+        assert {tuple(r) for r in outliers.daily_event_volume(counts, None, by).drop("date").collect()} == expected
+    assert counts.agg(F.sum("n_rows")).first()[0] == 5
+
+
 def test_reports_of_an_earlier_day_ignore_later_rows(spark, small_dir):
     found = every_report(Inputs.read(spark, small_dir, reports.START, "2023-06-30"), reports.START, "2023-06-30",
                          reports.TARGETS)
