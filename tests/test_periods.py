@@ -26,8 +26,28 @@ def test_nightly_refresh_saves_every_report(spark, small_dir, tmp_path):
         assert not diff(spark_frame(spark.read.parquet(saved[name].path)), expected), name
 
 
-def test_reports_share_tables_instead_of_the_log(spark, odd_dir):
-    raw = Inputs.read(spark, odd_dir, reports.START, reports.END)
+def test_reports_share_tables_instead_of_the_log(spark, tmp_path):
+    log = golden.events(spark, [
+        (1, "2024-01-01 22:50:00", "page_view"),
+        (1, "2024-01-01 23:15:00", "add_to_cart"),
+        (1, "2024-01-02 00:05:00", "purchase"),
+        (2, "2024-01-03 10:00:00", "click", 7),
+        (2, "2024-01-03 10:00:00", "click", 7),
+        (2, "2024-01-03 10:00:00", "Click ", 7),
+        (2, "2024-01-03 10:20:00", "click"),
+        (None, "2024-01-03 10:00:00", "search"),
+    ])
+    # the same event once without its platform
+    log = log.unionByName(log.where("event_id = 7 and event_name = 'click'").limit(1).withColumn("platform", F.lit(None).cast("string")))
+    for name, df in {
+        "app_events": log,
+        "app_users": golden.users(spark, [(1, "2024-01-01"), (2, "2024-01-01")]),
+        "arr_daily": golden.arr_daily(spark, [("2024-01-01", "10.00")]),
+        "arr_history": golden.arr_history(spark, [(1, "2024-01-01", "10.00", None)]),
+        "arr_ledger": golden.arr_ledger(spark, [(1, 1, "2024-01-01", "new", "10.00")]),
+    }.items():
+        df.write.parquet(str(tmp_path / f"{name}.parquet"))
+    raw = Inputs.read(spark, str(tmp_path), reports.START, reports.END)
     numbered = engagement.numbered_events(raw.events, 30, reports.START)
     shared = replace(
         raw,
@@ -43,6 +63,8 @@ def test_reports_share_tables_instead_of_the_log(spark, odd_dir):
     for name in ("event_gaps", "sessions_by_platform", "purchase_funnel", "volume_alerts_by_event_name",
                  "volume_alert_drivers", "event_name_profile"):
         assert not diff(spark_frame(built[name]), spark_frame(whole[name]())), name
+    web = {r.platform: r.sessions for r in built["sessions_by_platform"].where("date = DATE'2024-01-03' ").collect()}
+    assert web == {"web": 2}
 
 
 def test_event_counts_count_an_event_once_however_grouped(spark):
